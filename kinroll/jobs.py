@@ -351,3 +351,193 @@ def pending_enrollment_report(spark: SparkSession, path: str) -> DataFrame:
 
 def photos_due_at_renewal(spark: SparkSession, path: str) -> DataFrame:
     return reports.photos_due(_reg(spark, path), AS_OF)
+
+
+# --- changes ----------------------------------------------------------------
+# Change jobs write the rewritten tables, outcomes and rejects to a fresh
+# folder below the cluster's checkpoint root and return the outcome read back
+# from there, so the returned rows are exactly the recorded ones.
+
+def _written(spark: SparkSession, name: str, result) -> DataFrame:
+    from kinroll.session import new_work_dir
+    root = new_work_dir(spark, name)
+    result.write(root)
+    return spark.read.parquet(f"{root}/outcome")
+
+
+def delete_persons(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "delete_persons", members.delete_persons(_reg(spark, path), AS_OF))
+
+
+def remove_from_family(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "remove_from_family", members.remove_from_family(_reg(spark, path), AS_OF))
+
+
+def delete_families(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "delete_families", members.delete_families(_reg(spark, path), AS_OF))
+
+
+def set_family_heads(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "set_family_heads", members.set_family_heads(_reg(spark, path), AS_OF))
+
+
+def move_persons(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "move_persons", members.move_persons(_reg(spark, path), AS_OF))
+
+
+def suspend_coverage(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "suspend_coverage", members.suspend_coverage(_reg(spark, path)))
+
+
+def activate_coverage(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "activate_coverage", members.activate_coverage(_reg(spark, path), AS_OF))
+
+
+def cancel_coverage(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return _written(spark, "cancel_coverage", members.cancel_coverage(_reg(spark, path), AS_OF))
+
+
+def attach_family_policies(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import members
+    return members.attach_family_policies(_reg(spark, path))
+
+
+def person_upsert_batch(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import upserts
+    return _written(spark, "person_upsert_batch",
+                    upserts.upsert_persons(_reg(spark, path), AS_OF, config=NUMBER_CONFIG))
+
+
+def upsert_families(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import upserts
+    return _written(spark, "upsert_families", upserts.upsert_families(_reg(spark, path), AS_OF))
+
+
+def upsert_photos(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import upserts
+    return _written(spark, "upsert_photos", upserts.upsert_photos(_reg(spark, path), AS_OF))
+
+
+def link_changes(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes.common import ChangeResult
+    from kinroll.session import new_work_dir
+    links = enrich.link_changes(_reg(spark, path))
+    root = new_work_dir(spark, "link_changes")
+    persons = links.filter(F.col("entity") == "person").select(
+        "request_id", "client_change_id", F.col("entity_id").alias("person_id"))
+    families = links.filter(F.col("entity") == "family").select(
+        "request_id", "client_change_id", F.col("entity_id").alias("family_id"))
+    ChangeResult(outcome=links.select("request_id", "entity", "entity_id"),
+                 extra={"person_change": persons, "family_change": families}).write(root)
+    return spark.read.parquet(f"{root}/outcome")
+
+
+def record_renewal_details(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes.upserts import record_renewal_details as record
+    from kinroll.session import new_work_dir
+    stamp = dt.datetime.combine(AS_OF, dt.time())
+    due = reports.photos_due(_reg(spark, path), AS_OF)
+    root = new_work_dir(spark, "record_renewal_details")
+    table = f"{root}/renewal_detail"
+    empty = spark.createDataFrame([], "renewal_id bigint, person_id bigint, validity_from timestamp_ntz,"
+                                      " validity_to timestamp_ntz, audit_user_id int")
+    empty.write.parquet(table)
+    inserted = record(due, spark.read.parquet(table), stamp)
+    inserted.write.mode("overwrite").parquet(f"{root}/inserted")
+    spark.read.parquet(f"{root}/inserted").write.mode("append").parquet(table)
+    return spark.read.parquet(f"{root}/inserted").select("renewal_id", "person_id", "validity_from",
+                                                         "audit_user_id")
+
+
+# --- sources, sinks and streams ---------------------------------------------
+
+def registry_load(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.sources.load import registry_load as load
+    return load(spark, path, new_work_dir(spark, "registry_load"))
+
+
+def export_persons(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.sources import export
+    target = new_work_dir(spark, "export_persons")
+    export.export_persons(_main_person_search(spark, path),
+                          [("chf_id", "insurance_number"), ("last_name", "last_name"),
+                           ("other_names", "other_names"), ("dob", "birth_date")], target)
+    return spark.read.schema("insurance_number string, last_name string, other_names string, birth_date date").option(
+        "header", "true").csv(target)
+
+
+def read_photos(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.sources import photos
+    return photos.read_photos(spark, _reg(spark, path).insuree_photo, new_work_dir(spark, "photo_root"))
+
+
+def write_photos(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.sources import photos
+    root = new_work_dir(spark, "photo_store")
+    written, updated = photos.write_photos(_reg(spark, path).insuree_photo, root, AS_OF)
+    written.write.parquet(f"{root}/_written")
+    updated.write.parquet(f"{root}/_insuree_photo")
+    return spark.read.parquet(f"{root}/_written")
+
+
+def import_photo_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stores the inline photos as files, then imports them from a manifest of those files."""
+    from kinroll.session import new_work_dir
+    from kinroll.sources import photos
+    reg = _reg(spark, path)
+    source = new_work_dir(spark, "photo_source")
+    written, _ = photos.write_photos(reg.insuree_photo, source, AS_OF)
+    manifest = written.select(F.col("id").alias("photo_id"), "path").join(
+        reg.insuree_photo.select(F.col("id").alias("photo_id"), "person_id"), "photo_id")
+    manifest.write.parquet(f"{source}/_manifest")
+    target = new_work_dir(spark, "photo_import")
+    imported = photos.import_photo_files(spark, spark.read.parquet(f"{source}/_manifest"), source, target,
+                                         AS_OF + dt.timedelta(days=1))
+    imported.write.parquet(f"{target}/_imported")
+    return spark.read.parquet(f"{target}/_imported")
+
+
+def generate_registry(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.sources.generate import generate_registry as generate
+    root = new_work_dir(spark, "generated")
+    tables = generate(spark, _reg(spark, path), households=1000, members=4, with_policy=True, seed=1)
+    out = None
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}")
+        row = spark.read.parquet(f"{root}/{name}").agg(F.lit(name).alias("table_name"),
+                                                      F.count(F.lit(1)).alias("rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def change_feed_dedup(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.streaming import feed
+    return feed.change_feed_dedup(spark, f"{path.rstrip('/')}/change_request.parquet",
+                                  new_work_dir(spark, "feed_dedup"))
+
+
+def change_feed_status_counts(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.streaming import feed
+    return feed.change_feed_status_counts(spark, f"{path.rstrip('/')}/change_request.parquet",
+                                          new_work_dir(spark, "feed_counts"))
+
+
+def change_stream_apply(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.streaming import apply
+    return apply.change_stream_apply(spark, path, new_work_dir(spark, "feed_apply"), AS_OF)
