@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from kinroll.functions import labels
 from kinroll.operators.joins import lookup
-from kinroll.operators.locations import village_paths
+from kinroll.operators.locations import registry_paths
 from kinroll.operators.search import named_uuids
 from kinroll.operators.versions import current
 from kinroll.sources.registry import Registry, dimension
 
 
 def _path_names(df: DataFrame, reg: Registry, village_col: str) -> DataFrame:
-    paths = village_paths(reg.area).select(
+    paths = registry_paths(reg).select(
         F.col("village_id").alias("_pv"), "village_name", "ward_name", "district_name", "region_name")
     return df.join(paths, F.col(village_col) == F.col("_pv"), "left").drop("_pv")
 

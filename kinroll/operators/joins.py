@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+NULL_KEY_SPREAD = 4096
+
+
 def lookup(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """Left join on a nullable foreign key, with NULL keys kept out of the shuffle.
+    """Left join on a nullable foreign key, with NULL keys spread over partitions.
 
-    Hash partitioning sends every NULL key to one reducer; people without a
-    household or policies without an officer can be a large share of a table.
-    Rows with a NULL key cannot match, so they bypass the join and are added
-    back with NULL right-side columns.
+    Hash partitioning sends every NULL key to one reducer, and people
+    without a household or policies without an officer can be a large share
+    of a table.  A NULL key is replaced by one of many negative stand-ins
+    for the shuffle; the join also requires the real key to be non-NULL, so
+    the stand-ins never match and the result is that of a plain left join.
     """
-    with_key = left.filter(F.col(left_key).isNotNull())
-    without_key = left.filter(F.col(left_key).isNull())
-    joined = with_key.join(right, with_key[left_key] == right[right_key], "left")
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    return joined.unionByName(without_key.select("*", *missing))
+    salt = F.coalesce(F.col(left_key).cast("bigint"),
+                      -(F.lit(1) + F.floor(F.rand(17) * NULL_KEY_SPREAD)).cast("bigint"))
+    keyed = left.withColumn("_lookup_key", salt)
+    joined = keyed.join(right, (F.col("_lookup_key") == right[right_key]) & F.col(left_key).isNotNull(), "left")
+    return joined.drop("_lookup_key")
 
 
 def lower_uuid(column: str) -> F.Column:

@@ -59,6 +59,11 @@ def village_paths(area: DataFrame) -> DataFrame:
     return F.broadcast(location_paths(area))
 
 
+def registry_paths(reg) -> DataFrame:
+    """``village_paths`` of a registry, planned once and reused by every join."""
+    return reg.derived("village_paths", lambda r: village_paths(r.area))
+
+
 def level_column(level: int | str) -> str:
     """Column of ``location_paths`` holding the ancestor id at ``level``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kinroll.config import DEFAULT_CONFIG, RegistryConfig
 from kinroll.functions import dates, json_fields, labels
 from kinroll.operators.joins import lookup
-from kinroll.operators.locations import clean_village, officers_in_area, village_paths
+from kinroll.operators.locations import clean_village, officers_in_area, registry_paths
 from kinroll.operators.versions import current
 from kinroll.sources.registry import Registry, dimension
 
@@ -125,7 +125,7 @@ def enrollment_by_district_month(reg: Registry) -> DataFrame:
     people = current(reg.insuree)
     households = reg.household.select(F.col("id").alias("_hh"), F.col("location_id").alias("_village"))
     placed = lookup(people, "family_id", households, "_hh")
-    paths = village_paths(reg.area).select(F.col("village_id").alias("_pv"), "district_id")
+    paths = registry_paths(reg).select(F.col("village_id").alias("_pv"), "district_id")
     placed = placed.join(paths, F.col("_village") == F.col("_pv"), "left")
     return (placed.groupBy("district_id", F.trunc("validity_from", "month").cast("date").alias("month"))
             .agg(F.count(F.lit(1)).alias("people")))

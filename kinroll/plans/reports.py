@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kinroll.config import DEFAULT_CONFIG, RegistryConfig
 from kinroll.functions import dates, labels
 from kinroll.operators.joins import lookup
-from kinroll.operators.locations import location_subtree, officers_in_area, village_paths
+from kinroll.operators.locations import location_subtree, officers_in_area, registry_paths
 from kinroll.operators.summaries import latest_policies, mark_originals, unenrolled_submissions
 from kinroll.operators.versions import current, live
 from kinroll.sources.registry import Registry
@@ -32,7 +32,7 @@ MISSING_PHOTO_COLUMNS = ("chf_id", "last_name", "other_names", "gender", "head",
 def _open_households(reg: Registry, location_id: int | None) -> DataFrame:
     """Current households whose four location levels exist, are current and lie
     in the subtree of ``location_id`` (0 means everywhere)."""
-    paths = village_paths(reg.area).filter("all_current")
+    paths = registry_paths(reg).filter("all_current")
     if location_id not in (0,):
         subtree = F.broadcast(location_subtree(reg.area, location_id).select(F.col("id").alias("_node")))
         paths = paths.join(subtree, F.col("village_id") == F.col("_node"), "left_semi")
@@ -56,15 +56,18 @@ def missing_photos(reg: Registry, as_of: dt.date, officer_id: int = 0,
     people = (people.join(photos, F.col("id") == F.col("_pid"), "left")
               .filter(F.col("_pid").isNull() | F.col("_blank_current")))
 
+    # Policy rows reduced to distinct (household, officer) pairs of current
+    # policies, plus which households have any policy row at all: a household
+    # with no policy row passes with no officer, one with only closed rows fails.
     policies = reg.family_policy.select("family_id", "officer_id", "validity_to")
-    has_policy = policies.select(F.col("family_id").alias("_pfam")).distinct()
+    has_policy = (policies.select(F.col("family_id").alias("_hp_fam")).distinct()
+                  .withColumn("_has_policy", F.lit(True)))
     current_pairs = (policies.filter(F.col("validity_to").isNull())
                      .select(F.col("family_id").alias("_pfam"), F.col("officer_id").alias("_officer"))
-                     .distinct())
-    people = (people.join(has_policy, F.col("family_id") == F.col("_pfam"), "left_anti")
-              .select("*", F.lit(None).cast("bigint").alias("_officer"))
-              .unionByName(people.join(current_pairs, F.col("family_id") == F.col("_pfam"))
-                           .drop("_pfam")))
+                     .distinct().withColumn("_current_policy", F.lit(True)))
+    people = (people.join(current_pairs, F.col("family_id") == F.col("_pfam"), "left")
+              .join(has_policy, F.col("family_id") == F.col("_hp_fam"), "left")
+              .filter(F.col("_current_policy") | F.col("_has_policy").isNull()))
     if officer_id != 0:
         people = people.filter(F.col("_officer") == F.lit(officer_id))
 
@@ -115,7 +118,7 @@ def report_sections(report: DataFrame, keys: Sequence[str] = ("district_name", "
 
 def enrolled_families(reg: Registry, date_from: dt.date, date_to: dt.date, location_id: int) -> DataFrame:
     """People enrolled in one village, with their household's latest current policy."""
-    paths = village_paths(reg.area).filter((F.col("village_id") == F.lit(location_id)) & F.col("all_current"))
+    paths = registry_paths(reg).filter((F.col("village_id") == F.lit(location_id)) & F.col("all_current"))
     households = (reg.household.filter(F.col("location_id") == F.lit(location_id))
                   .join(paths, F.col("location_id") == F.col("village_id"))
                   .select(F.col("id").alias("_fam"), "head_person_id", "region_name", "district_name",
@@ -127,14 +130,13 @@ def enrolled_families(reg: Registry, date_from: dt.date, date_to: dt.date, locat
         F.col("id").alias("_head"), F.col("head").alias("is_head"))
     people = lookup(people, "head_person_id", heads, "_head")
 
-    all_policies = reg.family_policy.select(F.col("family_id").alias("_pfam")).distinct()
+    has_policy = (reg.family_policy.select(F.col("family_id").alias("_hp_fam")).distinct()
+                  .withColumn("_has_policy", F.lit(True)))
     latest = latest_policies(reg).select(F.col("policy_id"), F.col("family_id").alias("_pfam"),
                                          F.col("status").alias("_status"))
-    no_policy = (people.join(all_policies, F.col("family_id") == F.col("_pfam"), "left_anti")
-                 .select("*", F.lit(None).cast("bigint").alias("policy_id"),
-                         F.lit(None).cast("int").alias("_status")))
-    with_policy = people.join(latest, F.col("family_id") == F.col("_pfam")).drop("_pfam")
-    rows = no_policy.unionByName(with_policy)
+    rows = (people.join(latest, F.col("family_id") == F.col("_pfam"), "left")
+            .join(has_policy, F.col("family_id") == F.col("_hp_fam"), "left")
+            .filter(F.col("policy_id").isNotNull() | F.col("_has_policy").isNull()))
     return rows.select(
         F.col("id").alias("person_id"), "policy_id", "region_name", "district_name", "ward_name",
         "village_name", "is_head", F.col("head").alias("member_is_head"), "chf_id", "last_name",
@@ -158,7 +160,7 @@ def family_overview(reg: Registry, date_from: dt.date | None, date_to: dt.date |
     households = reg.household.select(F.col("id").alias("_hh"), F.col("legacy_id").alias("_hh_legacy"),
                                       F.col("location_id").alias("_village"))
     placed = lookup(people, "family_id", households, "_hh").filter(F.col("_hh_legacy").isNull())
-    paths = village_paths(reg.area).select(F.col("village_id").alias("_pv"), "village_name",
+    paths = registry_paths(reg).select(F.col("village_id").alias("_pv"), "village_name",
                                            "ward_name", "district_name", "district_id")
     placed = placed.join(paths, F.col("_village") == F.col("_pv"), "left")
     if districts is not None:

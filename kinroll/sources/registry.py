@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,30 +15,50 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
 
-@dataclass(frozen=True)
 class Registry:
-    """The registry tables, as lazy DataFrames over Parquet."""
-
-    spark: SparkSession
-    area: DataFrame
-    product_plan: DataFrame
-    status_reason: DataFrame
-    enrollment_officer: DataFrame
-    household: DataFrame
-    insuree: DataFrame
-    insuree_photo: DataFrame
-    family_policy: DataFrame
-    coverage: DataFrame
-    submitted_photo: DataFrame
-    policy_renewal: DataFrame
-    change_request: DataFrame
+    """The registry tables, as lazy DataFrames over Parquet.
+
+    Tables are opened on first use, so a job pays only for the scans it
+    needs.  ``with_tables`` returns a registry with some tables replaced,
+    e.g. by the output of a change job.
+    """
+
+    TABLE_NAMES = tuple(schemas.TABLES)
+
+    def __init__(self, spark: SparkSession, loaders: dict[str, Callable[[], DataFrame]]):
+        self.spark = spark
+        self._loaders = dict(loaders)
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._opened:
+            if name not in self._loaders:
+                raise KeyError(f"registry has no table {name!r}")
+            self._opened[name] = self._loaders[name]()
+        return self._opened[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._loaders:
+            raise AttributeError(name)
+        return self.table(name)
+
+    def derived(self, key: str, build: Callable[["Registry"], DataFrame]) -> DataFrame:
+        """A DataFrame derived from the tables, built once per registry."""
+        cache_key = f"derived:{key}"
+        if cache_key not in self._opened:
+            self._opened[cache_key] = build(self)
+        return self._opened[cache_key]
 
     def with_tables(self, **tables: DataFrame) -> "Registry":
-        """A registry with some tables replaced, e.g. after a change job."""
-        return replace(self, **tables)
+        loaders = dict(self._loaders)
+        for name, df in tables.items():
+            loaders[name] = (lambda frame: (lambda: frame))(df)
+        fresh = Registry(self.spark, loaders)
+        kept = {k: v for k, v in self._opened.items()
+                if k not in tables and not (k.startswith("derived:") and "area" in tables)}
+        fresh._opened.update(kept)
+        fresh._opened.update(tables)
+        return fresh
 
 
 def _compatible(declared: T.DataType, stored: T.DataType) -> bool:
@@ -81,8 +101,9 @@ def read_table(spark: SparkSession, path: str, name: str, verify: bool = True) -
 
 def load_registry(spark: SparkSession, path: str, verify: bool = False) -> Registry:
     """All registry tables under ``path``, one ``<table>.parquet`` each."""
-    tables = {name: read_table(spark, path, name, verify) for name in schemas.TABLES}
-    return Registry(spark=spark, **tables)
+    loaders = {name: (lambda n: (lambda: read_table(spark, path, n, verify)))(name)
+               for name in schemas.TABLES}
+    return Registry(spark, loaders)
 
 
 def dimension(df: DataFrame, name: str) -> DataFrame:
