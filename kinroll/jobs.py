@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.config import NumberRules, RegistryConfig
-from kinroll.operators import audits, enrich, filters, locations, scope, search, summaries, versions
+from kinroll.operators import audits, enrich, filters, hooks, locations, scope, search, summaries, versions
 from kinroll.operators.versions import current
 from kinroll.plans import reports
 from kinroll.sources.registry import load_registry
@@ -35,7 +35,8 @@ def location_paths(spark: SparkSession, path: str) -> DataFrame:
 
 
 def location_subtree(spark: SparkSession, path: str) -> DataFrame:
-    return locations.location_subtree(_reg(spark, path).area, 102)
+    reg = _reg(spark, path)
+    return locations.location_subtree(reg.area, 102, reg.small("area"))
 
 
 def rows_valid_at(spark: SparkSession, path: str) -> DataFrame:
@@ -174,6 +175,22 @@ def changed_by(spark: SparkSession, path: str) -> DataFrame:
     return search.changed_by(_reg(spark, path))
 
 
+def extra_filter_hooks(spark: SparkSession, path: str) -> DataFrame:
+    """The three searches with the offline and audit-user hooks registered and
+    the argument ``{"offline": False}``: the audit-user hook declines, the
+    offline hook keeps online rows (NULL counts as online).  One row per hit,
+    tagged with the search that found it."""
+    reg = _reg(spark, path)
+    registered = (hooks.offline_hook, hooks.audit_user_hook)
+    argument = {"offline": False}
+    persons = search.search_persons(reg, hooks=registered, hook_argument=argument)
+    households = search.search_families(reg, hooks=registered, hook_argument=argument)
+    coverage = search.search_coverage(reg, hooks=registered, hook_argument=argument)
+    return (persons.select(F.lit("persons").alias("search"), "id")
+            .unionByName(households.select(F.lit("families").alias("search"), "id"))
+            .unionByName(coverage.select(F.lit("coverage").alias("search"), "id")))
+
+
 # --- enrichment -------------------------------------------------------------
 
 def person_profiles(spark: SparkSession, path: str) -> DataFrame:

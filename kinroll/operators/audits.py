@@ -109,10 +109,12 @@ def audit_required_fields(reg: Registry, config: RegistryConfig = DEFAULT_CONFIG
 KNOWN_STATUSES = ("AC", "IN", "DE")
 
 
-def status_rule_failed(people: DataFrame, reasons: DataFrame,
+def status_rule_failed(people: DataFrame, current_reasons: DataFrame,
                        config: RegistryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds ``status`` (NULL read as AC) and ``rule_failed`` (first failing rule)."""
-    cur_reasons = dimension(reasons.filter(F.col("validity_to").isNull()), "status_reason").select(
+    """Adds ``status`` (NULL read as AC) and ``rule_failed`` (first failing rule).
+
+    ``current_reasons`` are the status reasons with ``validity_to`` NULL."""
+    cur_reasons = current_reasons.select(
         F.col("id").alias("_reason"), F.col("status_type").alias("_reason_type"))
     status = F.coalesce(F.col("status"), F.lit("AC"))
     joined = (people.withColumn("status", status)
@@ -128,7 +130,8 @@ def status_rule_failed(people: DataFrame, reasons: DataFrame,
 
 
 def audit_status_rules(reg: Registry, config: RegistryConfig = DEFAULT_CONFIG) -> DataFrame:
-    checked = status_rule_failed(current(reg.insuree), reg.status_reason, config)
+    reasons = dimension(reg, "status_reason", current(reg.status_reason))
+    checked = status_rule_failed(current(reg.insuree), reasons, config)
     return checked.select("id", "status", "rule_failed")
 
 

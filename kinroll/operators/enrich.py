@@ -36,7 +36,7 @@ def person_profiles(reg: Registry) -> DataFrame:
     out = _path_names(out, reg, "village_id")
     photos = reg.insuree_photo.select(F.col("id").alias("_ph"), F.col("filename").alias("photo_filename"))
     out = lookup(out, "photo_id", photos, "_ph")
-    reasons = dimension(reg.status_reason, "status_reason").select(
+    reasons = dimension(reg, "status_reason").select(
         F.col("id").alias("_sr"), F.col("label").alias("status_reason_label"))
     out = out.join(reasons, F.col("status_reason_id") == F.col("_sr"), "left")
     return out.select("id", "family_uuid", "village_id", "village_name", "ward_name",
@@ -89,7 +89,7 @@ def coverage_inquiry(reg: Registry) -> DataFrame:
     photos = (reg.insuree_photo
               .groupBy(F.col("person_id").alias("_pid"))
               .agg(F.sort_array(F.collect_list(F.struct("id", "date", "filename"))).alias("photos")))
-    products = dimension(reg.product_plan, "product_plan").select(
+    products = dimension(reg, "product_plan").select(
         F.col("id").alias("_prod"), F.col("code").alias("product_code"))
     policies = reg.family_policy.select(F.col("id").alias("_pol"), F.col("product_id"))
     cov = (reg.coverage.select(F.col("id").alias("coverage_id"), "person_id", "policy_id", "expiry_date")

@@ -54,14 +54,20 @@ def location_paths(area: DataFrame) -> DataFrame:
         all_current.alias("all_current"))
 
 
-def village_paths(area: DataFrame) -> DataFrame:
-    """``location_paths`` as a broadcast dimension keyed by ``village_id``."""
-    return F.broadcast(location_paths(area))
+def village_paths(area: DataFrame, broadcast: bool = False) -> DataFrame:
+    """``location_paths`` keyed by ``village_id``, hinted for broadcast when the
+    caller has checked that the hierarchy is small."""
+    paths = location_paths(area)
+    return F.broadcast(paths) if broadcast else paths
 
 
 def registry_paths(reg) -> DataFrame:
-    """``village_paths`` of a registry, planned once and reused by every join."""
-    return reg.derived("village_paths", lambda r: village_paths(r.area))
+    """``village_paths`` of a registry, planned once and reused by every join.
+
+    Broadcast when the location table passes the registry's size check;
+    otherwise the joins shuffle on the village id.
+    """
+    return reg.derived("village_paths", lambda r: village_paths(r.area, r.small("area")))
 
 
 def level_column(level: int | str) -> str:
@@ -73,12 +79,13 @@ def level_column(level: int | str) -> str:
     return f"{name}_id"
 
 
-def location_subtree(area: DataFrame, location_id: int | None) -> DataFrame:
+def location_subtree(area: DataFrame, location_id: int | None, broadcast: bool = False) -> DataFrame:
     """A current node and its current descendants, stopping below closed nodes.
 
     ``0`` starts from every current node and ``None`` from the current
     regions.  The tree is four levels deep, so the walk is three joins of the
-    broadcast node table rather than a recursion.
+    node table (broadcast when the caller has checked its size) rather than a
+    recursion.
     """
     nodes = live(area).filter(F.col("validity_to").isNull()).select("id", "type", "parent_id")
     if location_id == 0:
@@ -88,7 +95,7 @@ def location_subtree(area: DataFrame, location_id: int | None) -> DataFrame:
     else:
         frontier = nodes.filter(F.col("id") == F.lit(location_id))
     found = frontier
-    small = F.broadcast(nodes)
+    small = F.broadcast(nodes) if broadcast else nodes
     for _ in range(len(LEVELS) - 1):
         frontier = small.join(frontier.select(F.col("id").alias("_parent")),
                               F.col("parent_id") == F.col("_parent"), "left_semi")
@@ -107,7 +114,8 @@ def clean_village(village: Column) -> Column:
     return F.when(village != 0, village)
 
 
-def officers_in_area(officers: DataFrame, area: DataFrame, location_id: int) -> DataFrame:
+def officers_in_area(officers: DataFrame, area: DataFrame, location_id: int,
+                     broadcast: bool = False) -> DataFrame:
     """Current officers posted in a district, or in a region directly or via its districts.
 
     The OR of "district matches" and "region matches" is turned into an
@@ -116,9 +124,11 @@ def officers_in_area(officers: DataFrame, area: DataFrame, location_id: int) ->
     cur = officers.filter(F.col("validity_to").isNull())
     if location_id == 0:
         return cur
-    nodes = F.broadcast(live(area).select(
+    nodes = live(area).select(
         F.col("id").alias("_loc"), F.col("type").alias("_type"),
-        F.col("parent_id").alias("_parent")))
+        F.col("parent_id").alias("_parent"))
+    if broadcast:
+        nodes = F.broadcast(nodes)
     posted = cur.join(nodes, F.col("location_id") == F.col("_loc"), "left")
     district = F.when(F.col("_type") == "D", F.col("location_id"))
     region = F.when(F.col("_type") == "R", F.col("location_id")).when(

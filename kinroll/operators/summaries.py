@@ -31,7 +31,7 @@ def member_counts(insuree: DataFrame) -> DataFrame:
 def capacity_warnings(reg: Registry) -> DataFrame:
     """Current idle or active policies whose household is already full."""
     policies = current(reg.family_policy).filter(~F.col("status").isin(4, 8))
-    products = dimension(reg.product_plan, "product_plan").select(
+    products = dimension(reg, "product_plan").select(
         F.col("id").alias("_prod"), F.col("code").alias("product_code"), "max_members")
     counts = member_counts(reg.insuree).withColumnRenamed("family_id", "_fam")
     full = (policies.join(products, F.col("product_id") == F.col("_prod"))
@@ -112,7 +112,7 @@ def coverage_expiring_by_product(reg: Registry, as_of: dt.date, days: int = 90)
     expiring = current(reg.coverage).filter(
         (F.col("expiry_date") >= F.lit(as_of)) & (F.col("expiry_date") < F.date_add(F.lit(as_of), days)))
     policies = reg.family_policy.select(F.col("id").alias("_pol"), "product_id")
-    products = dimension(reg.product_plan, "product_plan").select(
+    products = dimension(reg, "product_plan").select(
         F.col("id").alias("_prod"), F.col("code").alias("product_code"))
     joined = (expiring.join(policies, F.col("policy_id") == F.col("_pol"), "left")
               .join(products, F.col("product_id") == F.col("_prod"), "left"))
@@ -148,7 +148,8 @@ def list_officers(reg: Registry, where=None) -> DataFrame:
 
 
 def officers_in_location(reg: Registry, location_id: int) -> DataFrame:
-    return officers_in_area(reg.enrollment_officer, reg.area, location_id).select("id", "code")
+    return officers_in_area(reg.enrollment_officer, reg.area, location_id, reg.small("area")).select(
+        "id", "code")
 
 
 def status_reasons(reg: Registry, where=None) -> DataFrame:

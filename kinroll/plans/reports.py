@@ -34,7 +34,9 @@ def _open_households(reg: Registry, location_id: int | None) -> DataFrame:
     in the subtree of ``location_id`` (0 means everywhere)."""
     paths = registry_paths(reg).filter("all_current")
     if location_id not in (0,):
-        subtree = F.broadcast(location_subtree(reg.area, location_id).select(F.col("id").alias("_node")))
+        subtree = location_subtree(reg.area, location_id, reg.small("area")).select(F.col("id").alias("_node"))
+        if reg.small("area"):
+            subtree = F.broadcast(subtree)
         paths = paths.join(subtree, F.col("village_id") == F.col("_node"), "left_semi")
     return (current(reg.household)
             .join(paths.select("village_id", "ward_name", "district_name", "village_name"),
@@ -184,7 +186,7 @@ def pending_enrollment(reg: Registry, as_of: dt.date, date_from: dt.date | None,
         subs = subs.limit(0)
     else:
         subs = subs.filter(F.col("photo_date").between(F.lit(date_from), F.lit(date_to)))
-    officers = officers_in_area(reg.enrollment_officer, reg.area, location_id)
+    officers = officers_in_area(reg.enrollment_officer, reg.area, location_id, reg.small("area"))
     if officer_id != 0:
         officers = officers.filter(F.col("id") == F.lit(officer_id))
     officers = officers.select(F.col("id").alias("officer_id"), F.col("code").alias("_code"),

@@ -29,6 +29,7 @@ class Registry:
         self.spark = spark
         self._loaders = dict(loaders)
         self._opened: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -49,6 +50,15 @@ class Registry:
             self._opened[cache_key] = build(self)
         return self._opened[cache_key]
 
+    def small(self, name: str) -> bool:
+        """Whether table ``name`` may be broadcast: a fixed-size dimension that
+        the row check confirms is within ``BROADCAST_MAX_ROWS``.  Checked once
+        per registry."""
+        if name not in self._small:
+            self._small[name] = (name in schemas.FIXED_SIZE_TABLES
+                                 and fits_broadcast(self.table(name)))
+        return self._small[name]
+
     def with_tables(self, **tables: DataFrame) -> "Registry":
         loaders = dict(self._loaders)
         for name, df in tables.items():
@@ -58,6 +68,7 @@ class Registry:
                 if k not in tables and not (k.startswith("derived:") and "area" in tables)}
         fresh._opened.update(kept)
         fresh._opened.update(tables)
+        fresh._small.update({k: v for k, v in self._small.items() if k not in tables})
         return fresh
 
 
@@ -106,6 +117,19 @@ def load_registry(spark: SparkSession, path: str, verify: bool = False) -> Regis
     return Registry(spark, loaders)
 
 
-def dimension(df: DataFrame, name: str) -> DataFrame:
-    """Hint a broadcast for the fixed-size dimensions only."""
-    return F.broadcast(df) if name in schemas.FIXED_SIZE_TABLES else df
+# Row bound under which a dimension is shipped whole to every executor.  The
+# fixed-size tables hold a few thousand rows; the bound stops a hint from
+# broadcasting a table that has outgrown that, whose join then shuffles.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most that many."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(reg: Registry, name: str, df: DataFrame | None = None) -> DataFrame:
+    """Table ``name`` (or ``df`` derived from it), hinted for broadcast only when
+    it is a fixed-size dimension within the checked row bound."""
+    frame = reg.table(name) if df is None else df
+    return F.broadcast(frame) if reg.small(name) else frame
