@@ -509,23 +509,6 @@ def write_photos(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{root}/_written")
 
 
-def import_photo_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stores the inline photos as files, then imports them from a manifest of those files."""
-    from kinroll.session import new_work_dir
-    from kinroll.sources import photos
-    reg = _reg(spark, path)
-    source = new_work_dir(spark, "photo_source")
-    written, _ = photos.write_photos(reg.insuree_photo, source, AS_OF)
-    manifest = written.select(F.col("id").alias("photo_id"), "path").join(
-        reg.insuree_photo.select(F.col("id").alias("photo_id"), "person_id"), "photo_id")
-    manifest.write.parquet(f"{source}/_manifest")
-    target = new_work_dir(spark, "photo_import")
-    imported = photos.import_photo_files(spark, spark.read.parquet(f"{source}/_manifest"), source, target,
-                                         AS_OF + dt.timedelta(days=1))
-    imported.write.parquet(f"{target}/_imported")
-    return spark.read.parquet(f"{target}/_imported")
-
-
 def generate_registry(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.sources.generate import generate_registry as generate
