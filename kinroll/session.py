@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from runtime
 # sizes, splits skewed partitions (one officer or one village can hold a large
@@ -63,6 +63,21 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     return checkpoint_root(spark)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the cluster's checkpoint folder, with its lineage cut.
+
+    Used where one intermediate result feeds several outputs of a job, so
+    each output reads it back instead of replanning and recomputing it; the
+    files live on shared storage and survive the loss of an executor.  With
+    no checkpoint folder configured the plan is returned uncut.
+    """
+    sc = df.sparkSession.sparkContext
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/kinroll/{name}-{uuid.uuid4().hex[:12]}"
