@@ -52,12 +52,6 @@ def missing_photos(reg: Registry, as_of: dt.date, officer_id: int = 0,
                                           "gender", "head")
     people = members.join(households, F.col("family_id") == F.col("_fam"))
 
-    photos = reg.insuree_photo.groupBy(F.col("person_id").alias("_pid")).agg(
-        F.bool_or(F.col("validity_to").isNull()
-                  & F.coalesce(F.trim(F.col("filename")) == "", F.lit(True))).alias("_blank_current"))
-    people = (people.join(photos, F.col("id") == F.col("_pid"), "left")
-              .filter(F.col("_pid").isNull() | F.col("_blank_current")))
-
     # Policy rows reduced to distinct (household, officer) pairs of current
     # policies, plus which households have any policy row at all: a household
     # with no policy row passes with no officer, one with only closed rows fails.
@@ -73,6 +67,14 @@ def missing_photos(reg: Registry, as_of: dt.date, officer_id: int = 0,
     if officer_id != 0:
         people = people.filter(F.col("_officer") == F.lit(officer_id))
 
+    # Photos are keyed by person, so they join after every household-keyed
+    # step: the member stream is shuffled by household once, then by person.
+    photos = reg.insuree_photo.groupBy(F.col("person_id").alias("_pid")).agg(
+        F.bool_or(F.col("validity_to").isNull()
+                  & F.coalesce(F.trim(F.col("filename")) == "", F.lit(True))).alias("_blank_current"))
+    people = (people.join(photos, F.col("id") == F.col("_pid"), "left")
+              .filter(F.col("_pid").isNull() | F.col("_blank_current")))
+
     officers = reg.enrollment_officer.select(
         F.col("id").alias("_oid"), F.col("code").alias("officer_code"),
         F.col("last_name").alias("officer_last_name"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinroll.operators.versions import current
-from kinroll.sources.registry import Registry
+from kinroll.sources.registry import BROADCAST_MAX_ROWS, Registry
 
 # Name syllables for generated people; any list works.
 SYLLABLES = ("ka", "mo", "ri", "ta", "shi", "na", "bo", "lu", "ze", "vi", "go", "pa")
@@ -33,8 +33,26 @@ def _name(seed: int, key: Column, salt: str) -> Column:
 
 
 def _numbered(df: DataFrame, order: str) -> DataFrame:
-    """Dense 0-based index over a small dimension (villages, products, officers)."""
-    return df.withColumn("_ix", F.row_number().over(Window.orderBy(order)) - 1)
+    """Dense 0-based index ``_ix`` in ``order`` (a unique key), without a single-task window.
+
+    Rows are range-partitioned on the key and numbered within each
+    partition; each partition's offset is the size of the partitions before
+    it, a table of one row per partition.
+    """
+    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1)
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn("_ix", F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
+def _pick_join(df: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
+    """Join on the picked index; the dimension is broadcast only within the row bound."""
+    side = F.broadcast(numbered) if size <= BROADCAST_MAX_ROWS else numbered
+    return df.join(side, "_ix").drop("_ix")
 
 
 def generate_registry(spark: SparkSession, reg: Registry, households: int, members: int,
@@ -46,7 +64,7 @@ def generate_registry(spark: SparkSession, reg: Registry, households: int, membe
     n_villages = villages.count()
     fam = spark.range(households).withColumnRenamed("id", "k")
     fam = fam.withColumn("_ix", _pick(seed, F.col("k"), "village", n_villages))
-    fam = fam.join(F.broadcast(villages), "_ix").drop("_ix")
+    fam = _pick_join(fam, villages, n_villages)
     family_id = F.lit(first_id) + F.col("k")
     head_id = F.lit(first_id) + F.col("k") * (members + 1)
     stamp = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
@@ -74,10 +92,10 @@ def generate_registry(spark: SparkSession, reg: Registry, households: int, membe
         officers = _numbered(current(reg.enrollment_officer).filter(F.col("legacy_id").isNull())
                              .select(F.col("id").alias("officer_id")), "officer_id")
         n_products, n_officers = products.count(), officers.count()
-        pol = (fam.select("k").withColumn("_ix", _pick(seed, F.col("k"), "product", n_products))
-               .join(F.broadcast(products), "_ix").drop("_ix")
-               .withColumn("_ix", _pick(seed, F.col("k"), "officer", n_officers))
-               .join(F.broadcast(officers), "_ix").drop("_ix"))
+        pol = _pick_join(fam.select("k").withColumn("_ix", _pick(seed, F.col("k"), "product", n_products)),
+                         products, n_products)
+        pol = _pick_join(pol.withColumn("_ix", _pick(seed, F.col("k"), "officer", n_officers)),
+                         officers, n_officers)
         tables["family_policy"] = pol.select(
             family_id.alias("id"), F.concat(F.lit("gen-policy-"), family_id.cast("string")).alias("uuid"),
             family_id.alias("family_id"), "product_id", "officer_id", F.lit(2).alias("status"),
