@@ -73,3 +73,25 @@ def test_export_round_trip(spark, tmp_path):
     export.export_persons(df, [("chf_id", "number"), ("last_name", "name"), ("dob", "born")], target)
     back = spark.read.schema("number string, name string, born date").option("header", "true").csv(target)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_conflicting_requests_run_in_seq_order(spark):
+    from kinroll.streaming.apply import with_rounds
+
+    def req(seq, kind, **fields):
+        row = {"request_id": f"r{seq}", "seq": seq, "ts": T0, "kind": kind, "status": 0,
+               "target_uuids": [], "audit_user_id": 1}
+        row.update(fields)
+        return row
+
+    # Made-up requests: a delete of p-1 followed by an update of p-1 must run
+    # in a later round, since updates otherwise run before deletes.
+    rows = [req(1, "delete_persons", target_uuids=["P-1"]),
+            req(2, "upsert_person", payload='{"uuid": "p-1"}'),
+            req(3, "upsert_person", payload='{"uuid": "p-2"}'),
+            req(4, "delete_persons", target_uuids=["p-2"]),
+            req(5, "upsert_family", payload='{"uuid": "h-1"}'),
+            req(6, "move_person", person_uuid="p-3", family_uuid="h-1"),
+            req(7, "upsert_family", payload='{"uuid": "h-1"}')]
+    rounds = {r.request_id: r["round"] for r in with_rounds(frame(spark, "change_request", rows)).collect()}
+    assert rounds == {"r1": 0, "r2": 1, "r3": 0, "r4": 0, "r5": 0, "r6": 0, "r7": 1}
