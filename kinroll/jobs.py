@@ -47,6 +47,10 @@ def version_overlaps(spark: SparkSession, path: str) -> DataFrame:
     return versions.version_overlaps(_reg(spark, path).insuree)
 
 
+def history_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return versions.version_timeline(_reg(spark, path).insuree)
+
+
 # --- scope and filters ------------------------------------------------------
 
 def scope_persons(spark: SparkSession, path: str) -> DataFrame:
@@ -295,6 +299,14 @@ def household_coverage_summary(spark: SparkSession, path: str) -> DataFrame:
     return summaries.household_coverage_summary(_reg(spark, path))
 
 
+def coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return summaries.coverage_gaps(_reg(spark, path))
+
+
+def officer_workload(spark: SparkSession, path: str) -> DataFrame:
+    return summaries.officer_workload(_reg(spark, path))
+
+
 def coverage_expiring_by_product(spark: SparkSession, path: str) -> DataFrame:
     return summaries.coverage_expiring_by_product(_reg(spark, path), AS_OF)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinroll.config import DEFAULT_CONFIG, RegistryConfig
@@ -211,3 +211,66 @@ def extension_fields(reg: Registry, fields: Sequence[tuple[str, str]]) -> DataFr
     raw = F.col("json_ext")
     cols = [json_fields.json_field(raw, name, kind).alias(name) for name, kind in fields]
     return current(reg.insuree).select("id", json_fields.json_state(raw).alias("json_state"), *cols)
+
+
+def _normal_code(code: Column) -> Column:
+    """Officer code as officers store it: upper case, no surrounding spaces."""
+    return F.upper(F.trim(code))
+
+
+def officer_workload(reg: Registry) -> DataFrame:
+    """Per current officer: households and policies sold, photos taken, numbers awaiting enrollment.
+
+    ``households`` counts distinct households with a current policy of the
+    officer, ``policies`` and ``active_policies`` (status 2) those policies,
+    ``photos`` the officer's current photo rows, and ``pending_numbers`` the
+    distinct numbers the officer submitted photos for that no person row of
+    any version holds.  Submissions name the officer by a code typed by hand,
+    so it is compared trimmed and upper-cased.
+
+    Each fact table is reduced to one row per officer before it meets the
+    officer table.  The busy officer's rows are combined by partial
+    aggregation on every executor, never gathered into one task.
+    """
+    policies = current(reg.family_policy).filter(F.col("officer_id").isNotNull())
+    # Two levels: (officer, household) first, which spreads the busy officer
+    # over many partitions, then officer totals from those partial counts.
+    policy_n = (policies.groupBy("officer_id", "family_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("status") == 2, True)).alias("_active"))
+        .groupBy("officer_id").agg(F.count("family_id").alias("households"),
+                                   F.sum("_n").alias("policies"), F.sum("_active").alias("active_policies")))
+    photo_n = (current(reg.insuree_photo).groupBy("officer_id")
+               .agg(F.count(F.lit(1)).alias("photos")))
+    pending = (unenrolled_submissions(reg).filter(F.col("chf_id").isNotNull())
+               .select(_normal_code(F.col("officer_code")).alias("_code"), "chf_id").distinct()
+               .groupBy("_code").agg(F.count(F.lit(1)).alias("pending_numbers")))
+    officers = current(reg.enrollment_officer).select(F.col("id").alias("officer_id"),
+                                                      F.col("code").alias("officer_code"))
+    out = (officers.join(policy_n, "officer_id", "left")
+           .join(photo_n, "officer_id", "left")
+           .join(pending, F.col("officer_code") == F.col("_code"), "left"))
+    return out.select("officer_id", "officer_code",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                        for c in ("households", "policies", "active_policies", "photos", "pending_numbers")])
+
+
+def coverage_gaps(reg: Registry) -> DataFrame:
+    """Current members of current households missing from an active policy of their household.
+
+    One row per (household, active current policy, current member) with no
+    current coverage row for that person on that policy: the enrollments to
+    repair.  Members meet policies household by household, so the join emits
+    at most members x policies of each household, which is the answer's own
+    size bound; the coverage test is an anti join.
+    """
+    households = current(reg.household).select(F.col("id").alias("family_id"))
+    policies = (current(reg.family_policy).filter(F.col("status") == 2)
+                .select(F.col("id").alias("policy_id"), "family_id", "product_id", "expiry_date"))
+    members = (current(reg.insuree).filter(F.col("family_id").isNotNull())
+               .select(F.col("id").alias("person_id"), "family_id", "chf_id"))
+    covered = current(reg.coverage).select(F.col("person_id").alias("_cp"), F.col("policy_id").alias("_cpol"))
+    pairs = (policies.join(households, "family_id", "left_semi")
+             .join(members, "family_id"))
+    gaps = pairs.join(covered, (F.col("person_id") == F.col("_cp")) & (F.col("policy_id") == F.col("_cpol")),
+                      "left_anti")
+    return gaps.select("family_id", "policy_id", "product_id", "expiry_date", "person_id", "chf_id")

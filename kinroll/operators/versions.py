@@ -8,6 +8,7 @@ the live row it copies.  The entity key is ``coalesce(legacy_id, id)``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,3 +80,34 @@ def version_overlaps(df: DataFrame) -> DataFrame:
              .agg(F.sum("open").cast("bigint").alias("overlapping_pairs"))
              .filter(F.col("overlapping_pairs") > 0))
     return pairs.join(versions, "entity_id").select("entity_id", "versions", "overlapping_pairs")
+
+
+# Columns that are bookkeeping of the versioning itself, not facts about the
+# entity; a timeline does not report them as changes.
+VERSION_COLUMNS = ("id", "uuid", "audit_user_id", "validity_from", "validity_to", "legacy_id")
+
+
+def version_timeline(df: DataFrame, tracked: Sequence[str] | None = None) -> DataFrame:
+    """Every version of every entity in order, with the columns that changed.
+
+    Versions of an entity are ordered by ``validity_from``; at the same
+    instant history copies come before the live row, then lower ids first.
+    ``changed`` names, in table order, the ``tracked`` columns (by default
+    every column that is not version bookkeeping) whose value differs from
+    the previous version, NULL-safely; it is empty for the first version.
+    An entity's versions are one per edit of that entity, so the window per
+    entity stays small however large the table grows.
+    """
+    columns = list(tracked) if tracked is not None else [c for c in df.columns if c not in VERSION_COLUMNS]
+    order = Window.partitionBy("entity_id").orderBy(
+        "validity_from", F.col("legacy_id").isNull(), "id")
+    rows = df.select(entity_key(df).alias("entity_id"), "id", "legacy_id", "validity_from",
+                     "validity_to", *columns)
+    flags = [F.when(F.lag(F.col(c)).over(order).eqNullSafe(F.col(c)), F.lit(None))
+             .otherwise(F.lit(c)) for c in columns]
+    first = F.row_number().over(order) == 1
+    changed = F.when(first, F.array().cast("array<string>")).otherwise(
+        F.filter(F.array(*flags), lambda name: name.isNotNull()))
+    return rows.select("entity_id", "id", F.row_number().over(order).alias("version"),
+                       "validity_from", "validity_to", F.col("legacy_id").isNotNull().alias("is_history"),
+                       changed.alias("changed"))
