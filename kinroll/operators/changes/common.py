@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinroll.sources.registry import Registry
+
 # Keys of rows created by a change are derived from the request, never from a
 # clock or a random source, so a retried task or a replayed request produces
 # the same key: new id = max(id) + seq * 2**SLOT_BITS + slot + 1, where slot
@@ -19,13 +21,26 @@ MAX_SLOTS = 2 ** SLOT_BITS
 
 @dataclass
 class ChangeResult:
-    """Rewritten tables, outcome rows and rejected items of one change job."""
+    """Outcome rows, changed rows and rejected items of one change job.
+
+    ``changes`` holds, per table, the rows the job writes: changed versions of
+    existing rows (same id) and new rows (new ids).  They are usually a tiny
+    part of the table, so a caller applying many jobs in a row can carry them
+    forward instead of rewriting whole tables (see ``streaming.apply``).
+    ``tables`` gives each changed table in full: the table of ``base`` with
+    the changed rows put in by id.
+    """
 
     outcome: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    changes: dict[str, DataFrame] = field(default_factory=dict)
+    base: Registry | None = None
     rejects: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: replace_rows(self.base.table(name), rows) for name, rows in self.changes.items()}
+
     def write(self, root: str, mode: str = "errorifexists") -> None:
         """Write every table under ``root``; ``root`` must be a new folder."""
         self.outcome.write.mode(mode).parquet(f"{root}/outcome")
