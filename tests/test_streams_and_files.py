@@ -95,3 +95,47 @@ def test_conflicting_requests_run_in_seq_order(spark):
             req(7, "upsert_family", payload='{"uuid": "h-1"}')]
     rounds = {r.request_id: r["round"] for r in with_rounds(frame(spark, "change_request", rows)).collect()}
     assert rounds == {"r1": 0, "r2": 1, "r3": 0, "r4": 0, "r5": 0, "r6": 0, "r7": 1}
+
+
+def test_household_requests_are_ordered_against_their_members(spark):
+    from kinroll.streaming.apply import with_rounds
+    from tests.registry_rows import make_registry
+    from tests.test_report_rules import household, person
+
+    def req(seq, kind, **fields):
+        row = {"request_id": f"r{seq}", "seq": seq, "ts": T0, "kind": kind, "status": 0,
+               "target_uuids": [], "audit_user_id": 1}
+        row.update(fields)
+        return row
+
+    reg = make_registry(spark, household=[household(1, 1000, 1)],
+                        insuree=[person(1, 1), person(2, 1), person(3, None)])
+    # Made-up requests: deleting household h-1 reaches its member p-2, so the
+    # later update of p-2 (a kind that runs before deletes) waits a round;
+    # p-3 has no household and is not reached.
+    rows = [req(1, "delete_families", target_uuids=["H-1"], delete_members=True),
+            req(2, "upsert_person", payload='{"uuid": "p-2"}'),
+            req(3, "upsert_person", payload='{"uuid": "p-3"}')]
+    requests = frame(spark, "change_request", rows)
+    rounds = {r.request_id: r["round"] for r in with_rounds(requests, reg).collect()}
+    assert rounds == {"r1": 0, "r2": 1, "r3": 0}
+    unaware = {r.request_id: r["round"] for r in with_rounds(requests).collect()}
+    assert unaware == {"r1": 0, "r2": 0, "r3": 0}
+
+
+def test_a_household_upsert_is_ordered_after_deleting_its_new_head(spark):
+    from kinroll.streaming.apply import with_rounds
+
+    def req(seq, kind, **fields):
+        row = {"request_id": f"r{seq}", "seq": seq, "ts": T0, "kind": kind, "status": 0,
+               "target_uuids": [], "audit_user_id": 1}
+        row.update(fields)
+        return row
+
+    # Made-up requests: p-9 is deleted before a household upsert names them as
+    # head, so the upsert (a kind that runs before deletes) waits a round.
+    rows = [req(1, "delete_persons", target_uuids=["p-9"]),
+            req(2, "upsert_family", payload='{"uuid": "h-2", "head_uuid": "P-9"}'),
+            req(3, "upsert_photo", payload='{"person_uuid": "p-9", "photo": "AA=="}')]
+    rounds = {r.request_id: r["round"] for r in with_rounds(frame(spark, "change_request", rows)).collect()}
+    assert rounds == {"r1": 0, "r2": 1, "r3": 1}
