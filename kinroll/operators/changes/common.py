@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.sources.registry import Registry
+from kinroll.session import cut_lineage
+from kinroll.sources.registry import Registry, fits_broadcast
 
 # Keys of rows created by a change are derived from the request, never from a
 # clock or a random source, so a retried task or a replayed request produces
@@ -36,10 +37,23 @@ class ChangeResult:
     base: Registry | None = None
     rejects: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    _stored: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        return {name: replace_rows(self.base.table(name), rows) for name, rows in self.changes.items()}
+        return {name: replace_rows(self.base.table(name), self.changed(name)) for name in self.changes}
+
+    def changed(self, name: str) -> DataFrame:
+        """The changed rows of table ``name``, computed once and size-checked.
+
+        They are materialised in the checkpoint folder, so every output
+        reads them instead of recomputing the job, and broadcast when
+        within the row bound, so putting them into the table never
+        shuffles the table itself.
+        """
+        if name not in self._stored:
+            self._stored[name] = small_side(cut_lineage(self.changes[name]))
+        return self._stored[name]
 
     def write(self, root: str, mode: str = "errorifexists") -> None:
         """Write every table under ``root``; ``root`` must be a new folder."""
@@ -108,6 +122,11 @@ def history_copies(rows: DataFrame, columns: list[str], as_of: dt.date | dt.date
     return rows.select(*[replaced.get(c, F.col(c)) for c in columns])
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` hinted for broadcast when a row check shows it is within the bound."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def replace_rows(table: DataFrame, updated: DataFrame, key: str = "id") -> DataFrame:
     """``table`` with the rows of ``updated`` (same columns) replacing those with the same key."""
     untouched = table.join(updated.select(F.col(key).alias("_upd")), F.col(key) == F.col("_upd"),
