@@ -51,6 +51,10 @@ def history_timeline(spark: SparkSession, path: str) -> DataFrame:
     return versions.version_timeline(_reg(spark, path).insuree)
 
 
+def household_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return versions.version_timeline(_reg(spark, path).household)
+
+
 # --- scope and filters ------------------------------------------------------
 
 def scope_persons(spark: SparkSession, path: str) -> DataFrame:
