@@ -149,8 +149,18 @@ def explode_targets(requests: DataFrame) -> DataFrame:
                            .alias("pos", "uuid"))
 
 
-def current_by_uuid(df: DataFrame, prefix: str) -> DataFrame:
-    """Current rows keyed by lower-cased uuid, columns prefixed."""
+def current_by_uuid(df: DataFrame, prefix: str, named: Column | None = None,
+                    requests: DataFrame | None = None) -> DataFrame:
+    """Current rows keyed by lower-cased uuid, columns prefixed.
+
+    With ``named`` (a uuid column of ``requests``), only the rows the
+    requests name are kept, through a semi join against the requests'
+    uuids.  Within the row bound those are broadcast, so a batch of
+    requests is looked up without shuffling the whole table.
+    """
     cur = df.filter(F.col("validity_to").isNull())
+    if named is not None:
+        keys = small_side(requests.select(F.lower(named).alias("_named")).filter(F.col("_named").isNotNull()))
+        cur = cur.join(keys, F.lower(F.col("uuid")) == F.col("_named"), "left_semi")
     return cur.select(F.lower("uuid").alias(f"{prefix}uuid_key"),
                       *[F.col(c).alias(f"{prefix}{c}") for c in cur.columns])
