@@ -3,6 +3,8 @@ nested-loop join, filters pushed into the Parquet scans and columns pruned."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from kinroll import jobs
@@ -34,3 +36,48 @@ def test_person_search_pushes_filters_and_prunes_columns(spark, small_dir):
     assert "IsNull(validity_to)" in first
     read_schema = first.split("ReadSchema: ")[1]
     assert "json_ext" not in read_schema and "geolocation" not in read_schema
+
+
+def _shuffled_scans(plan: str, table: str) -> list[str]:
+    """Scans of ``table`` whose rows meet an Exchange before any join.
+
+    A scan that first meets a (broadcast) join has already been cut down to
+    the rows that join keeps; shuffling those afterwards is cheap.
+    """
+    stack: list[tuple[int, str]] = []
+    found = []
+    for line in plan.splitlines():
+        marker = line.find("+- ")
+        depth = marker if marker >= 0 else len(line) - len(line.lstrip())
+        text = line[marker + 3:] if marker >= 0 else line.strip()
+        while stack and stack[-1][0] >= depth:
+            stack.pop()
+        if "FileScan" in text and f"{table}.parquet" in text:
+            for _, node in reversed(stack):
+                if node.startswith("Exchange"):
+                    found.append(text[:120])
+                    break
+                if "Join" in node:
+                    break
+        stack.append((depth, text))
+    return found
+
+
+def test_a_small_batch_reads_the_person_table_without_shuffling_it(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from kinroll.operators.changes import members
+    from kinroll.sources.registry import load_registry
+
+    reg = load_registry(spark, small_dir)
+    batch = reg.change_request.filter(F.col("kind") == "delete_persons")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Only the jobs' own size-checked hints may broadcast, as with large tables.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = members.delete_persons(reg, dt.date(2025, 1, 1), batch)
+        plan = result.changes["insuree"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "insuree.parquet" in plan
+    assert not _shuffled_scans(plan, "insuree"), plan
