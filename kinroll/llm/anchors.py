@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinroll.llm.common import arrow_schema, as_batch, read_table
 from kinroll.llm.exchange import (Group, answered, bits, deal, first_holders, planes, slices, smaller_elsewhere,
-                                  unbits)
+                                  unbits, with_text)
 from kinroll.llm.hashing import WindowHashes, word_hashes
 
 WINDOW = 50
 BLOCK = WINDOW // 2
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-TEXTS = "doc_id long, text string"
 
 
 class Words:
@@ -36,6 +35,7 @@ class Words:
         self.count = len(hashes)
         self.windows = WindowHashes(hashes)
         self.document = np.repeat(np.arange(len(group.ids)), np.diff(self.first))
+        self.rank = group.rank[self.document]
 
     def starts(self, length: int) -> np.ndarray:
         """Positions where a window of ``length`` words stays within its document."""
@@ -47,7 +47,7 @@ class Words:
         block of the index, whether several of the group's documents hold it, and the
         window's place among them."""
         at = self.starts(BLOCK)
-        keys, low, high, place = first_holders(self.windows.every(BLOCK)[at], self.document[at])
+        keys, low, high, place = first_holders(self.windows.every(BLOCK)[at], self.rank[at])
         indexed = np.zeros(len(keys), bool)
         indexed[place[(at - self.first[self.document[at]]) % BLOCK == 0]] = True
         return at, keys, indexed, low != high, place
@@ -62,14 +62,14 @@ class Words:
         np.add.at(near, anchors + 1, -1)
         full = self.starts(WINDOW)
         full = full[np.cumsum(near)[full] > 0]
-        keys, low, _, place = first_holders(self.windows.every(WINDOW)[full], self.document[full])
+        keys, low, _, place = first_holders(self.windows.every(WINDOW)[full], self.rank[full])
         return full, keys, low, place
 
     def removed(self) -> np.ndarray:
         """Which words a window covers that an earlier document holds too."""
         at, keys, low, place = self.candidates()
         earlier = answered(self.group.answers.get(2, []), slices(keys, self.group.spans))
-        gone = at[earlier[place] | (self.document[at] > low[place])]
+        gone = at[earlier[place] | (self.rank[at] > low[place])]
         cover = np.zeros(self.count + 1, np.int64)
         np.add.at(cover, gone, 1)
         np.add.at(cover, gone + WINDOW, -1)
@@ -98,23 +98,21 @@ def match_blocks(asked: list[dict]) -> list[bytes]:
 def ask_windows(group: Group) -> list[dict]:
     _, keys, low, _ = Words(group).candidates()
     starts = slices(keys, group.spans)
-    return [{"keys": planes(keys[s:e]), "firsts": planes(group.ids[low[s:e]])} for s, e in zip(starts[:-1], starts[1:])]
+    return [{"keys": planes(keys[s:e]), "firsts": planes(group.distinct[low[s:e]])} for s, e in zip(starts[:-1], starts[1:])]
 
 
-def _each_document(docs: DataFrame, schema: str, describe) -> DataFrame:
+def _each_document(docs: DataFrame, schema, finish) -> DataFrame:
+    """Apply ``finish`` to every group and to its words with their repeats marked."""
     corpus = deal(docs)
     found = corpus.ask(1, ask_blocks, match_blocks)
     found = corpus.ask(2, ask_windows, smaller_elsewhere, found)
-    form = arrow_schema(schema)
 
-    def finish(part: int, group: Group) -> pa.Table:
+    def judge(part: int, group: Group) -> pa.Table:
         words = Words(group)
         gone = words.removed()
-        rows = [describe(doc, text.split(), gone[s:e]) for doc, text, s, e in
-                zip(group.ids.tolist(), group.encoded, words.first[:-1], words.first[1:])]
-        return pa.Table.from_batches([as_batch(dict(zip(form.names, zip(*rows))), form)])
+        return finish(group, [gone[s:e] for s, e in zip(words.first[:-1], words.first[1:])])
 
-    return corpus.each_group(finish, schema, found)
+    return corpus.each_group(judge, schema, found)
 
 
 def _kept(words: list[bytes], gone: np.ndarray) -> bytes:
@@ -128,13 +126,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a smaller id.  Windows are judged on the texts as given.  NULL and empty texts
     have no words; texts of fewer than 50 words stay whole.
     """
-    return _each_document(docs, RESULT, lambda doc, words, gone: (
-        doc, len(words), int(gone.sum()), hashlib.sha256(_kept(words, gone)).hexdigest()))
+    form = arrow_schema(RESULT)
+
+    def finish(group: Group, gone: list[np.ndarray]) -> pa.Table:
+        digests = [hashlib.sha256(_kept(t.split(), g)).hexdigest() for t, g in zip(group.encoded, gone)]
+        return pa.Table.from_batches([as_batch({
+            "doc_id": group.ids, "n_words": [len(g) for g in gone], "n_removed": [int(g.sum()) for g in gone],
+            "kept_sha256": digests}, form)])
+
+    return _each_document(docs.select("doc_id", "text"), RESULT, finish)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``text`` that is left, its words joined by single spaces."""
-    return _each_document(docs, TEXTS, lambda doc, words, gone: (doc, _kept(words, gone).decode()))
+    """``docs`` with the text that is left; words around a removed passage are joined by single spaces."""
+    names = docs.columns
+
+    def finish(group: Group, gone: list[np.ndarray]) -> pa.Table:
+        return with_text(group, [(_kept(t.split(), g) if g.any() else t).decode() for t, g in zip(group.encoded, gone)], names)
+
+    return _each_document(docs, docs.schema, finish)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,8 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def texts(docs: DataFrame, *also: str) -> DataFrame:
-    """``doc_id`` and ``text`` (NULL: empty) of each document, with the named columns."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    """``doc_id`` and ``text`` (NULL: empty) of each document, with the named columns.
+
+    Rows without a ``doc_id`` are left out: nothing could be said about them.
+    """
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"), *also)
 
 

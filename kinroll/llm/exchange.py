@@ -18,21 +18,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import arrow_schema, as_batch, texts
+from kinroll.llm.common import arrow_schema, as_batch
 
 GROUP_BYTES = 3 << 20
 QUESTION = "span int, part int, keys binary, firsts binary, more binary"
 ANSWER = "part int, step int, span int, answer binary"
+# Column that names a document's group; the odd name keeps clear of the documents' own.
+PART = "__part"
 
 
 @dataclass
 class Group:
-    """The documents of one group, by id, and the answers it got, by step."""
+    """The documents of one group, by id, and the answers it got, by step.
+
+    ``table`` has all columns of the documents.  ``rank`` orders the documents by id;
+    rows that repeat an id share a rank, which ``distinct`` turns back into the id.
+    """
 
     ids: np.ndarray
     encoded: list[bytes]
     answers: dict[int, list[bytes]]
     spans: int
+    table: pa.Table | None = None
+
+    def __post_init__(self):
+        self.distinct, self.rank = np.unique(self.ids, return_inverse=True)
 
 
 @dataclass
@@ -65,7 +75,7 @@ class Corpus:
         replies = self.each_group(send, QUESTION, before).groupBy("span").applyInArrow(reply, ANSWER)
         return replies if before is None else before.union(replies)
 
-    def each_group(self, function: Callable[[int, Group], pa.Table], schema: str,
+    def each_group(self, function: Callable[[int, Group], pa.Table], schema,
                    answers: DataFrame | None = None) -> DataFrame:
         """Apply ``function`` to every group, together with the answers it got."""
         spans = self.groups
@@ -77,21 +87,32 @@ class Corpus:
                 for row in got.sort_by([("step", "ascending"), ("span", "ascending")]).to_pylist():
                     answers.setdefault(row["step"], []).append(row["answer"])
             encoded = [t.encode("utf-8", "replace") for t in docs["text"].to_pylist()]
-            return function(part, Group(docs["doc_id"].to_numpy(), encoded, answers, spans))
+            return function(part, Group(docs["doc_id"].to_numpy(), encoded, answers, spans, docs))
 
         if answers is None:
-            return self.dealt.groupBy("part").applyInArrow(
+            return self.dealt.groupBy(PART).applyInArrow(
                 lambda key, docs: load(key[0].as_py(), docs, None), schema)
-        return self.dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        return self.dealt.groupBy(PART).cogroup(answers.groupBy("part")).applyInArrow(
             lambda key, docs, got: load(key[0].as_py(), docs, got), schema)
 
 
 def deal(docs: DataFrame) -> Corpus:
-    """Deal documents into groups of about ``GROUP_BYTES``.  A document is never split."""
+    """Deal documents into groups of about ``GROUP_BYTES``.  A document is never split.
+
+    Rows without a ``doc_id`` are left out; a NULL text counts as empty.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")
-    return Corpus(texts(docs).withColumn("part", part), groups)
+    known = docs.where(F.col("doc_id").isNotNull()).withColumns(
+        {"doc_id": F.col("doc_id").cast("long"), "text": F.coalesce("text", F.lit(""))})
+    return Corpus(known.withColumn(PART, F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")), groups)
+
+
+def with_text(group: Group, texts: list[str], columns: list[str]) -> pa.Table:
+    """The group's documents with new texts."""
+    table = group.table.select(columns)
+    at = columns.index("text")
+    return table.set_column(at, "text", pa.array(texts, table.schema.field(at).type))
 
 
 def slices(keys: np.ndarray, spans: int) -> np.ndarray:

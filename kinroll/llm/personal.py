@@ -16,6 +16,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-MENTION = re.compile(r"(?<![A-Za-z0-9])[0-9](?:[\x20().\-/]{0,2}[0-9])++(?![A-Za-z0-9])")
+# A mention is one long run of digits, or several short ones with marks between them.
+MENTION = re.compile(r"(?<![A-Za-z0-9])(?:[0-9]{7,}+|[0-9]{1,6}(?:[\x20().\-/]{1,2}[0-9]{1,6})+)(?![A-Za-z0-9])")
 DIGIT = re.compile(r"[0-9]")
 # A mention of fewer digits identifies nobody.
 LEAST_DIGITS = 8
@@ -237,10 +239,10 @@ def redact(docs: DataFrame, model: SkipChain) -> DataFrame:
     Texts without any stay as they are; NULL stays NULL.
     """
     @F.pandas_udf("string")
-    def clean(column):
+    def clean(column: pd.Series) -> pd.Series:
         known = column.fillna("").tolist()
         _, every = find_personal_data(known, model)
-        return column.where(column.isna(), [_masked(t, s) for t, s in zip(known, every)])
+        return pd.Series([_masked(t, s) for t, s in zip(known, every)], dtype=object).where(column.notna().to_numpy(), None)
 
     return docs.withColumn("text", clean("text"))
 

@@ -12,6 +12,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +110,13 @@ def _fit(y, doc, sentence, word, vocabulary) -> tuple[dict[str, float], float]:
     return {v: float(x) for v, x in zip(vocabulary, w) if x > 0.05}, bias
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) per document; NULL and empty texts score 0."""
-    def run(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "score": [model.score(t) for t in batch["text"].to_pylist()]}
+def toxicity_score(model: ToxicityModel, text: str = "text"):
+    """Column with the toxicity (0 to 1) of each text; NULL and empty texts score 0."""
+    @F.pandas_udf("double")
+    def score(column: pd.Series) -> pd.Series:
+        return column.fillna("").map(model.score).astype(float)
 
-    return map_batches(texts(docs), "doc_id long, score double", run)
+    return score(F.col(text))
 
 
 def toxic_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -131,5 +133,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labels that are not held out."""
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     model = learn_toxicity(docs, labels.where(~held_out()))
-    return score_toxicity(docs, model).select(
+    return docs.select("doc_id", toxicity_score(model).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))
