@@ -167,16 +167,20 @@ class SkipChain:
 
 
 def learn_skip_chain(docs: DataFrame) -> SkipChain:
-    """Estimate the potentials on a bounded sample, with the patterns' labels.
+    """The random field, fitted to a bounded sample of the documents."""
+    total = max(1, docs.count())
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
+    sample = texts(docs).where(draw < int(1e6 * min(1, LEARN_DOCUMENTS / total)))
+    return fit_skip_chain([r["text"] for r in sample.orderBy("doc_id").select("text").collect()])
+
+
+def fit_skip_chain(text_list: list[str]) -> SkipChain:
+    """Estimate the potentials, with the patterns' labels.
 
     The weights of shapes maximise the likelihood of the labels.  Agreement is worth
     the log-odds that two linked mentions, both recognised, have the same label.
     Without any mention the potentials rest on their priors.
     """
-    total = max(1, docs.count())
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
-    text_list = [r["text"] for r in texts(docs).where(draw < int(1e6 * min(1, LEARN_DOCUMENTS / total)))
-                 .orderBy("doc_id").select("text").collect()]
     nodes = mentions(text_list, [pattern_spans(t) for t in text_list])
     x = np.array(nodes.shape, float).reshape(-1, 7)
     y = np.eye(OTHER + 1)[np.array(nodes.label, int)]
