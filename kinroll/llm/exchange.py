@@ -123,7 +123,7 @@ def slices(keys: np.ndarray, spans: int) -> np.ndarray:
 
 def planes(numbers: np.ndarray) -> bytes:
     """Numbers with their bytes grouped by place, which compresses well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
 
 
 def unplanes(raw: bytes, kind: type) -> np.ndarray:
