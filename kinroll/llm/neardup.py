@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinroll.llm.common import map_batches, read_table, staged, texts
@@ -92,7 +92,8 @@ def band_keys(kept: np.ndarray, text_keys: np.ndarray) -> np.ndarray:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (a digest of the words in turn) and the keys of its ``bands``.
+    """``doc_id``, ``content`` (a digest of the words in turn), ``size`` of its weighted set
+    and the keys of its ``bands``.
 
     A text without words has no bands and a digest of its own: it is like no other.
     """
@@ -100,13 +101,13 @@ def signed(docs: DataFrame) -> DataFrame:
         encoded = [t.encode("utf-8", "replace") for t in batch["text"].to_pylist()]
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         elements, text = weighted_shingles(encoded)
-        filled = np.bincount(text, minlength=len(encoded)) > 0
+        size = np.bincount(text, minlength=len(encoded))
         keys = band_keys(signatures(elements, text, len(encoded)), mix(ids.astype(np.uint64)))
         words = [b" ".join(t.split()) or b" %d" % i for t, i in zip(encoded, ids)]
         return {"doc_id": batch["doc_id"], "content": [hashlib.blake2b(w, digest_size=16).digest() for w in words],
-                "bands": [k if f else [] for k, f in zip(keys.view(np.int64), filled)]}
+                "size": size, "bands": [k if n else [] for k, n in zip(keys.view(np.int64), size)]}
 
-    return map_batches(texts(docs), "doc_id long, content binary, bands array<long>", run)
+    return map_batches(texts(docs), "doc_id long, content binary, size long, bands array<long>", run)
 
 
 def with_elements(docs: DataFrame) -> DataFrame:
@@ -120,40 +121,50 @@ def with_elements(docs: DataFrame) -> DataFrame:
     return map_batches(texts(docs), "doc_id long, elements array<long>", run)
 
 
-def similar_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different texts that are at least ``SIMILARITY`` alike.
+def similar_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of texts linked, directly or in a chain, by pairs that
+    are at least ``SIMILARITY`` alike.
 
     All texts of a band's bucket are compared with one leader, the text that shares
-    most buckets with others, not with each other.  Texts unlike their leader stay
-    open; they get a new leader, which is compared with the whole bucket, until
-    none is open.  So a bucket of thousands of copies takes as many comparisons, not
-    their square.
+    most buckets with others, not with each other: a bucket of thousands of copies
+    takes as many comparisons, not their square.  Texts that are not in the group of a
+    leader of their bucket stay open.  Each further pass makes sixteen times as many of
+    them leaders, to be compared with all texts of the bucket that are in other groups,
+    until none is open.
     """
-    keyed = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    keyed = distinct.select("doc_id", "size", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(keyed.join(shared, "bucket"), "buckets")
-    central = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    members = staged(members.select("bucket", "doc_id").join(central, "doc_id"), "buckets")
+    central = staged(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "central")
+    members = staged(members.select("bucket", "doc_id", "size").join(central, "doc_id"), "buckets")
     elements = staged(with_elements(docs.join(central.select("doc_id"), "doc_id", "left_semi")), "elements")
-    found, tested, unsettled = None, None, members
+    one, other = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    alike = both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)
+    first = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
+    open_texts, leaders, count, links = members.withColumn("group", F.col("doc_id")), first, 1, None
+    grouped = open_texts
     while True:
-        leaders = unsettled.groupBy("bucket").agg(
-            F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
-        against = members.join(leaders, "bucket").where("doc_id <> leader")
+        against = grouped.join(leaders.join(
+            grouped.select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leads"),
+                           F.col("size").alias("leader_size")), ["bucket", "leader"]), "bucket").where(
+            # Sets of too different sizes cannot be alike.
+            (F.col("group") != F.col("leads")) & (F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size")))
         pairs = against.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        one, other = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        compared = staged(pairs.join(one, "a").join(other, "b").select(
-            "a", "b", (both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).alias("alike")), "compared")
-        tested = compared if tested is None else tested.union(compared)
-        links = tested.where("alike").select("a", "b")
-        settled = links.union(links.select("b", "a")).toDF("doc_id", "leader")
-        unsettled = staged(unsettled.join(leaders, "bucket").where("doc_id <> leader").join(
-            settled, ["doc_id", "leader"], "left_anti").drop("leader"), "buckets")
-        if unsettled.isEmpty():
-            return links
+        found = staged(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"), "links")
+        links = found if links is None else links.union(found)
+        groups = components(links)
+        grouped = staged(members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "bucket", "doc_id", "size", "weight", F.coalesce("component", "doc_id").alias("group")), "grouped")
+        led = grouped.join(leaders.withColumnRenamed("leader", "doc_id"), ["bucket", "doc_id"]).select("bucket", "group")
+        open_texts = staged(grouped.join(open_texts.select("bucket", "doc_id"), ["bucket", "doc_id"]).join(
+            led.distinct(), ["bucket", "group"], "left_anti"), "open")
+        if open_texts.isEmpty():
+            return groups
+        count *= 16
+        leaders = open_texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).select(
+            "bucket", F.col("doc_id").alias("leader"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -166,7 +177,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     all_signed = staged(signed(docs), "signed")
     firsts = all_signed.groupBy("content").agg(F.min("doc_id").alias("first"))
     distinct = all_signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = components(similar_links(docs, distinct))
+    groups = similar_groups(docs, distinct)
     return all_signed.select("doc_id", "content").join(firsts, "content").join(
         groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"))

@@ -22,7 +22,7 @@ from kinroll.llm.common import bounded_sample, held_out, map_batches, read_table
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 # Most labelled documents of each class that the model learns from.
-LEARN_PER_LABEL = 4000
+LEARN_PER_LABEL = 3000
 # Words that enter the model: in at least so many documents, the most telling first.
 LEAST_DOCUMENTS = 3
 VOCABULARY = 2000
@@ -63,11 +63,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     y = np.array([r["toxic"] for r in rows], float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 0.0)
-    sentences = [[set(WORD.findall(m[0])) for m in SENTENCE.finditer(r["text"].lower())] for r in rows]
     counts = ({}, {})
-    for label, parts in zip(y, sentences):
-        for word in set().union(*parts) if parts else ():
-            counts[int(label)][word] = counts[int(label)].get(word, 0) + 1
+    for row in rows:
+        count = counts[row["toxic"]]
+        for w in set(WORD.findall(row["text"].lower())):
+            count[w] = count.get(w, 0) + 1
     n_toxic, n_clean = y.sum(), (1 - y).sum()
 
     def telling(word: str) -> float:
@@ -78,9 +78,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ranked = sorted(((telling(w), w) for w in counts[1]), reverse=True)[:VOCABULARY]
     vocabulary = {w: i for i, (gain, w) in enumerate(ranked) if gain > 2}
     doc, sentence, word, at = [], [], [], 0
-    for d, parts in enumerate(sentences):
-        for part in parts:
-            hits = [vocabulary[w] for w in part if w in vocabulary]
+    for d, row in enumerate(rows):
+        for part in SENTENCE.findall(row["text"].lower()):
+            hits = [vocabulary[w] for w in vocabulary.keys() & set(WORD.findall(part))]
             if hits:
                 doc.append(d)
                 sentence += [at] * len(hits)
