@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.llm.common import map_batches, read_table, staged, texts
@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8, a pair shares none of 24 bands of 5 with a chance of 1 in 14,000.
 BANDS = 24
 BAND_ROWS = 5
+# Each band is also joined with this many of those after it.
+BAND_STEPS = 5
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 # Chance of at most 0, 1, 2, ... darts in a cell of area one.
@@ -121,50 +123,48 @@ def with_elements(docs: DataFrame) -> DataFrame:
     return map_batches(texts(docs), "doc_id long, elements array<long>", run)
 
 
-def similar_groups(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of texts linked, directly or in a chain, by pairs that
-    are at least ``SIMILARITY`` alike.
+def shared_buckets(keyed: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``size`` of the texts that share a bucket with another, and its size ``n``."""
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return staged(keyed.join(shared, "bucket"), "buckets")
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each text and the leader of every bucket it is in.
 
-    All texts of a band's bucket are compared with one leader, the text that shares
-    most buckets with others, not with each other: a bucket of thousands of copies
-    takes as many comparisons, not their square.  Texts that are not in the group of a
-    leader of their bucket stay open.  Each further pass makes sixteen times as many of
-    them leaders, to be compared with all texts of the bucket that are in other groups,
-    until none is open.
+    The leader is the text that shares most buckets with others.  So a bucket of
+    thousands of copies gives as many pairs, not their square.
     """
-    keyed = distinct.select("doc_id", "size", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(keyed.join(shared, "bucket"), "buckets")
-    central = staged(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "central")
-    members = staged(members.select("bucket", "doc_id", "size").join(central, "doc_id"), "buckets")
-    elements = staged(with_elements(docs.join(central.select("doc_id"), "doc_id", "left_semi")), "elements")
+    weighed = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
+    leaders = weighed.groupBy("bucket").agg(F.max(F.struct(
+        "weight", (-F.col("doc_id")).alias("negative"), "size")).alias("leader")).select(
+        "bucket", (-F.col("leader.negative")).alias("leader"), F.col("leader.size").alias("leader_size"))
+    # Sets of too different sizes cannot be alike.
+    return members.join(leaders, "bucket").where((F.col("doc_id") != F.col("leader")) & (
+        F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size"))).select(
+        F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
+
+
+def similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different texts that are at least ``SIMILARITY`` alike.
+
+    Texts are compared with the leaders of the buckets of single bands, and of those of
+    two bands together.  The latter hold few texts that are not alike, so that
+    texts unlike the leader of a large bucket meet one of their own.
+    """
+    members = shared_buckets(distinct.select("doc_id", "size", F.explode("bands").alias("bucket")))
+    two = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BAND_STEPS)), lambda step: F.transform(
+        "bands", lambda band, at: F.xxhash64(band, F.get("bands", (at + step) % BANDS), step))))
+    again = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    closer = shared_buckets(again.select("doc_id", "size", F.explode(two).alias("bucket")))
+    near = leader_pairs(members).union(leader_pairs(closer)).distinct()
+    near = staged(near, "pairs")
+    named = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+    elements = staged(with_elements(docs.join(named, "doc_id", "left_semi")), "elements")
     one, other = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
-    alike = both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)
-    first = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
-    open_texts, leaders, count, links = members.withColumn("group", F.col("doc_id")), first, 1, None
-    grouped = open_texts
-    while True:
-        against = grouped.join(leaders.join(
-            grouped.select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leads"),
-                           F.col("size").alias("leader_size")), ["bucket", "leader"]), "bucket").where(
-            # Sets of too different sizes cannot be alike.
-            (F.col("group") != F.col("leads")) & (F.least("size", "leader_size") >= SIMILARITY * F.greatest("size", "leader_size")))
-        pairs = against.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
-        found = staged(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        grouped = staged(members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", "size", "weight", F.coalesce("component", "doc_id").alias("group")), "grouped")
-        led = grouped.join(leaders.withColumnRenamed("leader", "doc_id"), ["bucket", "doc_id"]).select("bucket", "group")
-        open_texts = staged(grouped.join(open_texts.select("bucket", "doc_id"), ["bucket", "doc_id"]).join(
-            led.distinct(), ["bucket", "group"], "left_anti"), "open")
-        if open_texts.isEmpty():
-            return groups
-        count *= 16
-        leaders = open_texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).select(
-            "bucket", F.col("doc_id").alias("leader"))
+    return near.join(one, "a").join(other, "b").where(
+        both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     all_signed = staged(signed(docs), "signed")
     firsts = all_signed.groupBy("content").agg(F.min("doc_id").alias("first"))
     distinct = all_signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = similar_groups(docs, distinct)
+    groups = components(similar_pairs(docs, distinct))
     return all_signed.select("doc_id", "content").join(firsts, "content").join(
         groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"))
