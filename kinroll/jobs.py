@@ -14,6 +14,8 @@ from kinroll.config import NumberRules, RegistryConfig
 from kinroll.operators import audits, enrich, filters, hooks, locations, scope, search, summaries, versions
 from kinroll.operators.versions import current
 from kinroll.plans import reports
+from kinroll.session import cut_lineage
+from kinroll.sources import schemas
 from kinroll.sources.registry import load_registry
 
 # Standard parameters of the scheduled jobs.
@@ -340,7 +342,8 @@ def status_reasons(spark: SparkSession, path: str) -> DataFrame:
 
 
 def code_list(spark: SparkSession, path: str) -> DataFrame:
-    return summaries.code_list(_reg(spark, path), "genders")
+    return summaries.code_lists(
+        spark.read.schema(schemas.CODE_ENTRY).parquet(f"{path.rstrip('/')}/code_entry.parquet"))
 
 
 def clean_legacy_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -367,7 +370,7 @@ def missing_photo_counts_by_district(spark: SparkSession, path: str) -> DataFram
 
 
 def report_sections(spark: SparkSession, path: str) -> DataFrame:
-    return reports.report_sections(missing_photos_report(spark, path))
+    return reports.report_sections(cut_lineage(missing_photos_report(spark, path)))
 
 
 def enrolled_families_report(spark: SparkSession, path: str) -> DataFrame:
@@ -440,7 +443,7 @@ def cancel_coverage(spark: SparkSession, path: str) -> DataFrame:
 
 def attach_family_policies(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.operators.changes import members
-    return members.attach_family_policies(_reg(spark, path))
+    return _written(spark, "attach_family_policies", members.attach_family_policies(_reg(spark, path), AS_OF))
 
 
 def person_upsert_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -556,4 +559,4 @@ def change_feed_status_counts(spark: SparkSession, path: str) -> DataFrame:
 def change_stream_apply(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.streaming import apply
-    return apply.change_stream_apply(spark, path, new_work_dir(spark, "feed_apply"), AS_OF)
+    return apply.change_stream_apply(spark, path, new_work_dir(spark, "feed_apply"), AS_OF, NUMBER_CONFIG)

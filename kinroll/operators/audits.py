@@ -21,19 +21,30 @@ from kinroll.sources.registry import Registry, dimension
 # A caller's number rule: Column -> error code Column (0 when valid).
 NumberRule = Callable[[Column], Column]
 
+# Tasks over which the holders of one number are spread.
+NUMBER_SALTS = 32
+
 
 def first_holders(people: DataFrame) -> DataFrame:
     """Per non-empty number, the id and uuid of its first holder (lowest id)."""
     holders = people.filter(F.col("chf_id").isNotNull() & (F.col("chf_id") != ""))
     return holders.groupBy(F.col("chf_id").alias("_num")).agg(
         F.min("id").alias("first_holder_id"),
-        F.min_by("uuid", "id").alias("_first_uuid"))
+        F.min_by("uuid", "id").alias("_first_uuid"), F.count(F.lit(1)).alias("_holders"))
 
 
 def with_taken_flag(people: DataFrame) -> DataFrame:
-    """Adds ``taken``: the number's first holder is another person."""
-    holders = first_holders(people)
-    joined = people.join(holders, F.col("chf_id") == F.col("_num"), "left")
+    """Adds ``taken``: the number's first holder is another person.
+
+    A placeholder number can be held by a tenth of all people.  Only numbers with
+    several holders enter the join, each repeated for every salt, so that the
+    people who share one are spread over that many tasks.
+    """
+    holders = first_holders(people).where("_holders > 1").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(NUMBER_SALTS - 1))))
+    salted = people.withColumn("_own_salt", F.pmod(F.xxhash64("id"), F.lit(NUMBER_SALTS)).cast("int"))
+    joined = salted.join(holders, (F.col("chf_id") == F.col("_num")) & (F.col("_own_salt") == F.col("_salt")),
+                         "left").drop("_own_salt", "_salt", "_holders")
     taken = F.coalesce((F.col("id") > F.col("first_holder_id"))
                        & ~F.col("uuid").eqNullSafe(F.col("_first_uuid")), F.lit(False))
     return joined.withColumn("taken", taken)

@@ -21,14 +21,11 @@ def lookup(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     The stand-in is a hash of the row's own values, not a random number, so a
     task recomputed after a lost executor sends each row where it went before.
     """
-    atomic = [F.col(f.name) for f in left.schema.fields
-              if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
+    # The row's id alone keeps the scan to the columns that the job asks for.
+    atomic = ["id"] if "id" in left.columns else [
+        f.name for f in left.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
     spread = F.pmod(F.xxhash64(*atomic), F.lit(NULL_KEY_SPREAD)) if atomic else F.lit(0)
     salt = F.coalesce(F.col(left_key).cast("bigint"), -(F.lit(1) + spread).cast("bigint"))
     keyed = left.withColumn("_lookup_key", salt)
     joined = keyed.join(right, (F.col("_lookup_key") == right[right_key]) & F.col(left_key).isNotNull(), "left")
     return joined.drop("_lookup_key")
-
-
-def lower_uuid(column: str) -> F.Column:
-    return F.lower(F.col(column))

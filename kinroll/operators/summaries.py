@@ -160,36 +160,14 @@ def status_reasons(reg: Registry, where=None) -> DataFrame:
     return reasons.select("id", "code", "label", "status_type")
 
 
-# The code lists a registry uses and the column that carries each code.
-CODE_LISTS = {
-    "genders": ("insuree", "gender"),
-    "educations": ("insuree", "education_id"),
-    "professions": ("insuree", "profession_id"),
-    "identification_types": ("insuree", "type_of_id"),
-    "relations": ("insuree", "relationship_id"),
-    "confirmation_types": ("household", "confirmation_type"),
-    "family_types": ("household", "family_type"),
-}
-
-
-def code_list(reg: Registry, name: str, labelled: DataFrame | None = None) -> DataFrame:
-    """One code list in sort order: ``code, label, sort_order``.
-
-    With a stored list (``labelled``, columns ``code, label, sort_order``) it
-    is returned in order; otherwise the list is derived from the codes the
-    registry actually uses, ordered by code.  Status reasons, the one stored
-    list of the registry, are available as ``status_reasons``.
+def code_lists(entries: DataFrame) -> DataFrame:
+    """Every entry of the code lists with its place by sort order.
+
+    Equal sort orders share a place; entries without one come last.  The lists
+    have a fixed size, so ranking each in one task is cheap.
     """
-    if labelled is not None:
-        return labelled.orderBy(F.col("sort_order").asc_nulls_last(), F.col("code").asc_nulls_last())
-    table, column = CODE_LISTS[name]
-    used = (reg.table(table).filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("code"))
-            .agg(F.count(F.lit(1)).alias("uses")))
-    return (used.withColumn("label", F.col("code"))
-            # The distinct codes of one list are few, so one ordered window is cheap.
-            .withColumn("sort_order", F.dense_rank().over(Window.orderBy("code")).cast("int"))
-            .select("code", "label", "sort_order", "uses").orderBy("sort_order"))
+    order = Window.partitionBy("list").orderBy(F.col("sort_order").asc_nulls_last())
+    return entries.select("id", "list", "code", "label", "alt_language", F.rank().over(order).alias("position"))
 
 
 def clean_legacy_extract(people: DataFrame) -> DataFrame:

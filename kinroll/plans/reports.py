@@ -103,7 +103,8 @@ def report_sections(report: DataFrame, keys: Sequence[str] = ("district_name", "
     column are indistinguishable and open a section together.
     """
     rest = [c for c in report.columns if c not in keys]
-    tuple_col = F.struct(*[F.col(c) for c in keys], *[F.col(c) for c in rest])
+    # NULL sorts last in the report, but first within a struct.
+    tuple_col = F.struct(*[part for c in [*keys, *rest] for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     out = report.withColumn("_sort", tuple_col)
     for depth, key in enumerate(keys, start=1):
         prefix = list(keys[:depth])
@@ -116,8 +117,7 @@ def report_sections(report: DataFrame, keys: Sequence[str] = ("district_name", "
         out = (out.join(firsts, cond, "left")
                .withColumn(name, F.col("_first").isNotNull())
                .drop("_first", *[f"_k{i}" for i in range(len(prefix))]))
-    return (out.drop("_sort")
-            .orderBy(*[F.col(c).asc_nulls_last() for c in keys]))
+    return out.orderBy("_sort").drop("_sort")
 
 
 def enrolled_families(reg: Registry, date_from: dt.date, date_to: dt.date, location_id: int) -> DataFrame:

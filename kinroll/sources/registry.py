@@ -124,8 +124,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each task sends its count only."""
+    return df.count() <= max_rows
 
 
 def dimension(reg: Registry, name: str, df: DataFrame | None = None) -> DataFrame:

@@ -91,6 +91,12 @@ CHANGE_REQUEST = T.StructType([
 PERSON_CHANGE = _struct("request_id string, client_change_id string, person_id bigint")
 FAMILY_CHANGE = _struct("request_id string, client_change_id string, family_id bigint")
 RENEWAL_DETAIL = _struct("renewal_id bigint, person_id bigint, audit_user_id int", "no_legacy")
+# The stored code lists; they are read by code alone and not part of a registry load.
+CODE_ENTRY = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[T.StructField(name, T.StringType()) for name in ("list", "code", "label", "alt_language")],
+    T.StructField("sort_order", T.IntegerType()),
+])
 
 TABLES: dict[str, T.StructType] = {
     "area": AREA,
