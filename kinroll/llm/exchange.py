@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kinroll.llm.common import arrow_schema, as_batch
 
-GROUP_BYTES = 3 << 20
+GROUP_BYTES = 2 << 20
 QUESTION = "span int, part int, keys binary, firsts binary, more binary"
 ANSWER = "part int, step int, span int, answer binary"
 # Column that names a document's group; the odd name keeps clear of the documents' own.
