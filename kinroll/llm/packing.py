@@ -69,6 +69,7 @@ class WordEncoder:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+            if len(self.parts) > REMEMBERED_WORDS:
                 self.parts.clear()
             for word in set(words).difference(known):
                 known[word] = array("I", self._word(word.decode())).tobytes()
