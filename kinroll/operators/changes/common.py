@@ -5,19 +5,28 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinroll.session import cut_lineage
-from kinroll.sources.registry import Registry, fits_broadcast
-
-# Keys of rows created by a change are derived from the request, never from a
-# clock or a random source, so a retried task or a replayed request produces
-# the same key: new id = max(id) + seq * 2**SLOT_BITS + slot + 1, where slot
-# numbers the rows one request creates (its position in a target list, or a
-# fixed role such as "history copy of the new head").
-SLOT_BITS = 16
-MAX_SLOTS = 2 ** SLOT_BITS
+from kinroll.sources.registry import BROADCAST_MAX_ROWS, Registry, fits_broadcast
+
+# While a job runs, the rows it creates carry negative keys that are derived from
+# the request (or from the person concerned) and a slot, which numbers the rows
+# one request creates.  A target list that fits into a row has fewer than
+# MAX_SLOTS uuids.  ``ChangeResult.changed`` then numbers the new rows densely
+# after the table's largest id.
+MAX_SLOTS = 2 ** 28
+KEY_BUCKETS = 1024
+
+# The columns of each table that may hold the key of a row just created, and the
+# table it belongs to.
+KEY_COLUMNS = {
+    "insuree": {"id": "insuree", "legacy_id": "insuree", "family_id": "household", "photo_id": "insuree_photo"},
+    "household": {"id": "household", "legacy_id": "household"},
+    "insuree_photo": {"id": "insuree_photo", "legacy_id": "insuree_photo"},
+    "coverage": {"id": "coverage"},
+}
 
 
 @dataclass
@@ -38,6 +47,8 @@ class ChangeResult:
     rejects: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
     _stored: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _rows: dict[str, tuple] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _keys: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -49,12 +60,34 @@ class ChangeResult:
         They are materialised in the checkpoint folder, so every output
         reads them instead of recomputing the job, and broadcast when
         within the row bound, so putting them into the table never
-        shuffles the table itself.
+        shuffles the table itself.  New rows have their final ids.
         """
         if name not in self._stored:
-            self._stored[name] = small_side(cut_lineage(self.changes[name]))
+            rows, count, _ = self._materialised(name)
+            for column, table in KEY_COLUMNS[name].items():
+                if table in self.changes and self._materialised(table)[2]:
+                    keys = self._new_keys(table)
+                    rows = (rows.join(keys, F.col(column) == F.col("_provisional"), "left")
+                            .withColumn(column, F.coalesce("_final", column)).drop("_provisional", "_final"))
+            if rows is not self._materialised(name)[0]:
+                rows = cut_lineage(rows)
+            self._stored[name] = F.broadcast(rows) if count <= BROADCAST_MAX_ROWS else rows
         return self._stored[name]
 
+    def _materialised(self, name: str) -> tuple[DataFrame, int, int]:
+        """The job's rows of table ``name``, their number and how many of them are new."""
+        if name not in self._rows:
+            rows = cut_lineage(self.changes[name])
+            self._rows[name] = rows, *rows.agg(F.count(F.lit(1)), F.count_if(F.col("id") < 0)).first()
+        return self._rows[name]
+
+    def _new_keys(self, name: str) -> DataFrame:
+        if name not in self._keys:
+            rows, _, new = self._materialised(name)
+            keys = dense_keys(rows.filter(F.col("id") < 0).select("id"), max_id(self.base.table(name)))
+            self._keys[name] = F.broadcast(keys) if new <= BROADCAST_MAX_ROWS else keys
+        return self._keys[name]
+
     def write(self, root: str, mode: str = "errorifexists") -> None:
         """Write every table under ``root``; ``root`` must be a new folder."""
         self.outcome.write.mode(mode).parquet(f"{root}/outcome")
@@ -95,9 +128,26 @@ def max_id(df: DataFrame) -> Column:
     return F.coalesce(df.select(F.max("id")).scalar(), F.lit(0))
 
 
-def derived_id(base: Column, seq: Column, slot: Column | int) -> Column:
+def derived_id(owner: Column, slot: Column | int) -> Column:
+    """The provisional key of a row created for ``owner``: a request's seq or a person's id."""
     slot_col = slot if isinstance(slot, Column) else F.lit(slot)
-    return (base + seq * F.lit(MAX_SLOTS) + slot_col + F.lit(1)).cast("bigint")
+    return (-(owner * F.lit(MAX_SLOTS) + slot_col + F.lit(1))).cast("bigint")
+
+
+def dense_keys(provisional: DataFrame, after: Column) -> DataFrame:
+    """``_provisional`` keys and the ``_final`` ones: the numbers that follow ``after``.
+
+    Keys are numbered within buckets of a hash, and each bucket starts where the one
+    before it ends.  So no task sees all keys, and a rerun gives the same numbers.
+    """
+    keys = provisional.select(F.col("id").alias("_provisional"),
+                              F.pmod(F.xxhash64("id"), F.lit(KEY_BUCKETS)).alias("_bucket"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy("_provisional"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return keys.withColumn("_local", local).join(F.broadcast(starts), "_bucket").select(
+        "_provisional", (after + F.col("_start") + F.col("_local")).cast("bigint").alias("_final"))
 
 
 def derived_uuid(*parts: Column | str) -> Column:
@@ -134,14 +184,6 @@ def replace_rows(table: DataFrame, updated: DataFrame, key: str = "id") -> DataF
     return untouched.unionByName(updated.select(*table.columns))
 
 
-def update_columns(table: DataFrame, changes: DataFrame, columns: list[str], key: str = "id") -> DataFrame:
-    """Rows of ``table`` whose key appears in ``changes`` take the given columns from it."""
-    renamed = changes.select(F.col(key).alias("_ck"), *[F.col(c).alias(f"_c_{c}") for c in columns])
-    joined = table.join(renamed, F.col(key) == F.col("_ck"), "left")
-    return joined.select(*[F.when(F.col("_ck").isNotNull(), F.col(f"_c_{c}")).otherwise(F.col(c)).alias(c)
-                           if c in columns else F.col(c) for c in table.columns])
-
-
 def explode_targets(requests: DataFrame) -> DataFrame:
     """One row per (request, position, uuid) of ``target_uuids``."""
     return requests.select("*", F.posexplode(F.coalesce(F.col("target_uuids"),

@@ -68,12 +68,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where one intermediate result feeds several outputs of a job, so
     each output reads it back instead of replanning and recomputing it; the
-    files live on shared storage and survive the loss of an executor.  With
-    no checkpoint folder configured the plan is returned uncut.
+    files live on shared storage and survive the loss of an executor.
     """
-    sc = df.sparkSession.sparkContext
-    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
-        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

@@ -20,7 +20,7 @@ T0 = dt.datetime(2020, 1, 1)
 def frame(spark: SparkSession, name: str, rows: list[dict]):
     schema = schemas.TABLES[name]
     filled = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
-    return spark.createDataFrame(filled, schema)
+    return spark.createDataFrame(filled, schema).coalesce(1)
 
 
 def make_registry(spark: SparkSession, **tables: list[dict]) -> Registry:
