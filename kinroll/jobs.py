@@ -313,6 +313,10 @@ def officer_workload(spark: SparkSession, path: str) -> DataFrame:
     return summaries.officer_workload(_reg(spark, path))
 
 
+def household_size_by_product(spark: SparkSession, path: str) -> DataFrame:
+    return summaries.household_size_by_product(_reg(spark, path))
+
+
 def coverage_expiring_by_product(spark: SparkSession, path: str) -> DataFrame:
     return summaries.coverage_expiring_by_product(_reg(spark, path), AS_OF)
 

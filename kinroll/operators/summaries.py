@@ -252,3 +252,22 @@ def coverage_gaps(reg: Registry) -> DataFrame:
     gaps = pairs.join(covered, (F.col("person_id") == F.col("_cp")) & (F.col("policy_id") == F.col("_cpol")),
                       "left_anti")
     return gaps.select("family_id", "policy_id", "product_id", "expiry_date", "person_id", "chf_id")
+
+
+def household_size_by_product(reg: Registry) -> DataFrame:
+    """Current households per product and number of current members, with the product's member limit.
+
+    A household counts once under each product on which it has a current policy
+    that is neither suspended nor expired.
+    """
+    ended = F.coalesce(F.col("status").isin(4, 8), F.lit(False))
+    holds = (current(reg.family_policy).filter(F.col("product_id").isNotNull() & ~ended)
+             .select("family_id", "product_id").distinct()
+             .join(current(reg.household).select(F.col("id").alias("family_id")), "family_id", "left_semi"))
+    sizes = (holds.join(member_counts(reg.insuree), "family_id", "left")
+             .groupBy("product_id", F.coalesce("member_count", F.lit(0)).cast("bigint").alias("members"))
+             .agg(F.count(F.lit(1)).alias("households")))
+    plans = dimension(reg, "product_plan", reg.product_plan.select(
+        F.col("id").alias("product_id"), F.col("code").alias("product_code"), "max_members").distinct())
+    return sizes.join(plans, "product_id", "left").select(
+        "product_id", "product_code", "max_members", "members", "households")
