@@ -13,11 +13,12 @@ import os
 import re
 import zlib
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,34 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Documents that one task packs together; each such group wastes part of one
 # sequence at most, a few hundredths of a percent.
 GROUP_DOCUMENTS = 50_000
-# Distinct words whose ids a task remembers.
+# Distinct words, and parts of words, whose ids a task remembers in one generation.
 REMEMBERED_WORDS = 300_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
+class Remembered(dict):
+    """Results of ``function`` by argument.
+
+    When full, it keeps one older generation, from which what is still asked for returns.
+    """
+
+    def __init__(self, function: Callable[[Any], bytes], size: int = REMEMBERED_WORDS):
+        super().__init__()
+        self.function, self.size, self.older = function, size, {}
+
+    def __missing__(self, key: Any) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordEncoder:
     """Ids of whole texts by a word-level BPE tokenizer, remembering words.
 
@@ -46,6 +68,8 @@ class WordEncoder:
     """
 
     PLAIN = re.compile(r"[!-;=-~¡-ÿ]+")
+    # What the pattern's character classes hold of Latin-1.
+    LETTERS, NUMBERS = "a-zA-ZªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -53,39 +77,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         split = next(p for p in json.loads(definition)["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.pattern = re.compile(split["pattern"]["Regex"].replace(r"\p{L}", self.LETTERS)
+                                  .replace(r"\p{N}", self.NUMBERS))
         # Byte-level BPE writes printable Latin-1 bytes as themselves, the rest as characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letter = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.words = Remembered(self._word)
+        self.parts = Remembered(self._part)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
-        words, known = text.encode("utf-8", "replace").split(), self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            if len(self.parts) > REMEMBERED_WORDS:
-                self.parts.clear()
-            for word in set(words).difference(known):
-                known[word] = array("I", self._word(word.decode())).tobytes()
-            return b"".join(map(known.__getitem__, words))
-
-    def _word(self, word: str) -> list[int]:
-        if not self.PLAIN.fullmatch(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for part in self.pattern.findall(word.lower()):
-            found = self.parts.get(part)
-            if found is None:
-                spelled = part if part.isascii() else "".join(map(self.letter.__getitem__, part.encode()))
-                found = self.parts[part] = [t.id for t in self.model.tokenize(spelled)]
-            ids += found
-        return ids
+        return b"".join(map(self.words.__getitem__, text.encode("utf-8", "replace").split()))
+
+    def _word(self, encoded: bytes) -> bytes:
+        word = encoded.decode()
+        if self.PLAIN.fullmatch(word):
+            return b"".join(map(self.parts.__getitem__, self.pattern.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        spelled = part if part.isascii() else "".join(map(self.letter.__getitem__, part.encode()))
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
 
 @lru_cache(maxsize=1)
