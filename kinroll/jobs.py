@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.config import NumberRules, RegistryConfig
-from kinroll.operators import audits, enrich, filters, hooks, locations, scope, search, summaries, versions
+from kinroll.operators import (
+    audits, duplicates, enrich, filters, hooks, locations, products, scope, search, summaries, versions)
 from kinroll.operators.versions import current
 from kinroll.plans import reports
 from kinroll.session import cut_lineage
@@ -350,6 +351,24 @@ def code_list(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schemas.CODE_ENTRY).parquet(f"{path.rstrip('/')}/code_entry.parquet"))
 
 
+def covered_days_by_product(spark: SparkSession, path: str) -> DataFrame:
+    return products.covered_days_by_product(_reg(spark, path), dt.date(2016, 1, 1), dt.date(2024, 12, 31))
+
+
+def renewal_rate_by_product(spark: SparkSession, path: str) -> DataFrame:
+    return products.renewal_rate_by_product(_reg(spark, path), AS_OF)
+
+
+def duplicate_people(spark: SparkSession, path: str) -> DataFrame:
+    return duplicates.duplicate_people(_reg(spark, path))
+
+
+def families_by_village(spark: SparkSession, path: str) -> DataFrame:
+    village = (filters.text_predicate("name", "icontains", "ka")
+               & filters.text_predicate("code", "istartswith", "V00"))
+    return search.families_by_location(_reg(spark, path), village).select("id", "location_id", "location_name")
+
+
 def clean_legacy_extract(spark: SparkSession, path: str) -> DataFrame:
     return summaries.clean_legacy_extract(_reg(spark, path).insuree).select(
         "id", "current_village_id", "status")
@@ -516,6 +535,17 @@ def export_persons(spark: SparkSession, path: str) -> DataFrame:
         "header", "true").csv(target)
 
 
+def registry_delta(spark: SparkSession, path: str) -> DataFrame:
+    """People who changed between two instants: the full rows of added and changed
+    people and the ids of removed ones are written for offline copies to take in."""
+    from kinroll.session import new_work_dir
+    root = new_work_dir(spark, "registry_delta")
+    delta = cut_lineage(versions.version_delta(_reg(spark, path).insuree, dt.datetime(2022, 1, 1), dt.datetime(2024, 1, 1)))
+    delta.filter(F.col("version").isNotNull()).select("version.*").write.parquet(f"{root}/people")
+    delta.filter(F.col("version").isNull()).select(F.col("entity_id").alias("person_id")).write.parquet(f"{root}/removed")
+    return delta.select(F.col("entity_id").alias("person_id"), "change", F.col("version.id").alias("version_id"))
+
+
 def read_photos(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.sources import photos

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinroll.config import DEFAULT_CONFIG, RegistryConfig
 from kinroll.operators import filters, scope
 from kinroll.operators.versions import current, live, valid_rows
-from kinroll.sources.registry import Registry
+from kinroll.sources.registry import Registry, dimension
 
 # A hook receives the DataFrame being searched, the caller's argument and the
 # user's districts, and returns an extra predicate or None to decline.
@@ -129,13 +129,24 @@ def families_by_officer(reg: Registry, officer_id: int, families: DataFrame | No
                            F.col("id") == F.col("_fam"), "left_semi")
 
 
+def families_by_location(reg: Registry, location_where: Column, families: DataFrame | None = None) -> DataFrame:
+    """Households whose own location, of any type and validity, matches ``location_where``.
+
+    Adds the location's name as ``location_name``.
+    """
+    households = current(reg.household) if families is None else families
+    places = dimension(reg, "area", reg.area.filter(location_where).select(
+        F.col("id").alias("location_id"), F.col("name").alias("location_name")))
+    return households.join(places, "location_id")
+
+
 def search_families(reg: Registry, where: Column | None = None, head_where: Column | None = None,
                     member_where: Column | None = None, poor: bool | None = None,
                     officer_id: int | None = None, show_history: bool = False,
                     location_id: int | None = None, level: int | None = None,
                     change_id: str | None = None, districts: Iterable[int] | None = None,
                     hooks: Sequence[SearchHook] = (), hook_argument: Any = None,
-                    config: RegistryConfig = DEFAULT_CONFIG) -> DataFrame:
+                    config: RegistryConfig = DEFAULT_CONFIG, location_where: Column | None = None) -> DataFrame:
     """The main household search.
 
     Head and member conditions are semi joins, so a household never repeats
@@ -148,6 +159,8 @@ def search_families(reg: Registry, where: Column | None = None, head_where: Colu
         households = filters.filter_poverty(households, poor)
     if location_id is not None:
         households = scope.families_in_location(reg, location_id, level, families=households)
+    if location_where is not None:
+        households = families_by_location(reg, location_where, households).select(*households.columns)
     if head_where is not None:
         households = families_by_head(reg, head_where, households)
     if member_where is not None:

@@ -111,3 +111,32 @@ def version_timeline(df: DataFrame, tracked: Sequence[str] | None = None) -> Dat
     return rows.select("entity_id", "id", F.row_number().over(order).alias("version"),
                        "validity_from", "validity_to", F.col("legacy_id").isNotNull().alias("is_history"),
                        changed.alias("changed"))
+
+
+# What a version carries besides its person's state.
+VERSION_COLUMNS = ("id", "uuid", "legacy_id", "audit_user_id", "validity_from", "validity_to")
+
+
+def version_delta(df: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
+    """Entities whose state differs between two instants, with the later state.
+
+    ``change`` is added, removed or changed; ``version`` is the full row valid at
+    ``after`` (NULL when removed).  Of several rows valid at one instant, the one that
+    began last counts, then the greatest id.  Both states come from one aggregation.
+    """
+    def valid(at: dt.datetime) -> Column:
+        end = F.col("validity_to")
+        return (F.col("validity_from") <= F.lit(at).cast("timestamp_ntz")) & (
+            end.isNull() | (end > F.lit(at).cast("timestamp_ntz")))
+
+    def state(row: str) -> Column:
+        return F.struct(*[F.col(f"{row}.{c}") for c in df.columns if c not in VERSION_COLUMNS])
+
+    order, row = F.struct("validity_from", "id"), F.struct(*df.columns)
+    both = (df.filter(valid(before) | valid(after)).groupBy(entity_key(df).alias("entity_id"))
+            .agg(F.max_by(row, F.when(valid(before), order)).alias("old"),
+                 F.max_by(row, F.when(valid(after), order)).alias("version")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("version").isNull(), "removed")
+              .when(~state("old").eqNullSafe(state("version")), "changed"))
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "entity_id", "change", "version")
