@@ -24,7 +24,7 @@ KEY_BUCKETS = 1024
 KEY_COLUMNS = {
     "insuree": {"id": "insuree", "legacy_id": "insuree", "family_id": "household", "photo_id": "insuree_photo"},
     "household": {"id": "household", "legacy_id": "household"},
-    "insuree_photo": {"id": "insuree_photo", "legacy_id": "insuree_photo"},
+    "insuree_photo": {"id": "insuree_photo", "legacy_id": "insuree_photo", "person_id": "insuree"},
     "coverage": {"id": "coverage"},
 }
 
