@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinroll.llm.common import map_batches, read_table, staged, texts
@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8, a pair shares none of 24 bands of 5 with a chance of 1 in 14,000.
 BANDS = 24
 BAND_ROWS = 5
-# Each band is also joined with this many of those after it.
-BAND_STEPS = 5
+# Slack for sums of rounded products; true differences are larger.
+ROUNDING = 0.001
 COORDINATES = BANDS * BAND_ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 # Chance of at most 0, 1, 2, ... darts in a cell of area one.
@@ -145,26 +145,63 @@ def leader_pairs(members: DataFrame) -> DataFrame:
         F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
 
 
+def alike(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that are at least ``SIMILARITY`` alike."""
+    one, other = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.join(one, "a").join(other, "b").where(
+        both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
+
+
+def open_texts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id``, ``size`` and ``group`` of the texts that share a bucket with one of another group.
+
+    A group is what ``links`` connect; a text without links is a group of its own.
+    """
+    grouped = members.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("group"))
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(mixed, "bucket", "left_semi").select("doc_id", "size", "group").distinct()
+
+
+def pairs_across(apart: DataFrame, elements: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts of different groups, with all that can be ``SIMILARITY`` alike.
+
+    All elements have one order: first those that a single group holds, then the others
+    from rare to common.  Two texts share nothing before the first element they have in
+    common, so enough elements must follow it in both, and more in the smaller text.
+    What many texts have in common comes late: it leaves enough in the smaller one only
+    where that text consists of little else.
+    """
+    held = staged(apart.join(elements, "doc_id").select(
+        "doc_id", "size", "group", F.explode("elements").alias("element")), "held")
+    across = held.groupBy("element").agg(F.count("*").alias("n"), F.min("group").alias("low"),
+                                         F.max("group").alias("high")).where("low < high").select("element", "n")
+    from_end = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("element"))
+    early = staged(held.join(across, "element").withColumn("rest", F.row_number().over(from_end)).where(
+        F.col("rest") >= SIMILARITY * F.col("size") - ROUNDING).drop("n"), "early")
+    one, other = (early.select("element", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "group", "rest")])
+                  for side in "ab")
+    enough = lambda size: SIMILARITY / (1 + SIMILARITY) * size - ROUNDING
+    return one.where(F.col("a_rest") >= enough(2 * F.col("a_size"))).join(other, "element").where(
+        (F.struct("a_size", "a_doc_id") < F.struct("b_size", "b_doc_id")) & (F.col("a_group") != F.col("b_group"))
+        & (F.least("a_rest", "b_rest") >= enough(F.col("a_size") + F.col("b_size")))
+    ).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+
+
 def similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different texts that are at least ``SIMILARITY`` alike.
+    """Pairs ``a``, ``b`` of different texts that are at least ``SIMILARITY`` alike, enough of
+    them to connect all texts that such pairs within the buckets connect.
 
-    Texts are compared with the leaders of the buckets of single bands, and of those of
-    two bands together.  The latter hold few texts that are not alike, so that
-    texts unlike the leader of a large bucket meet one of their own.
+    Texts are first compared with the leader of each of their buckets, which joins large
+    groups of copies.  Then the texts of a bucket that are still in different
+    groups are compared with each other.
     """
     members = shared_buckets(distinct.select("doc_id", "size", F.explode("bands").alias("bucket")))
-    two = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BAND_STEPS)), lambda step: F.transform(
-        "bands", lambda band, at: F.xxhash64(band, F.get("bands", (at + step) % BANDS), step))))
-    again = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    closer = shared_buckets(again.select("doc_id", "size", F.explode(two).alias("bucket")))
-    near = leader_pairs(members).union(leader_pairs(closer)).distinct()
-    near = staged(near, "pairs")
-    named = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    elements = staged(with_elements(docs.join(named, "doc_id", "left_semi")), "elements")
-    one, other = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return near.join(one, "a").join(other, "b").where(
-        both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
+    elements = staged(with_elements(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "elements")
+    led = staged(alike(leader_pairs(members), elements), "links")
+    across = staged(pairs_across(open_texts(members, led), elements), "pairs")
+    return led.union(alike(across, elements))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

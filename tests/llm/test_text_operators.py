@@ -71,6 +71,17 @@ def test_near_duplicates_group_copies_and_leave_others(docs):
     assert classes == {d: {10: 1, 17: 2}.get(d, d) for d, _ in known(docs)}
 
 
+def test_near_duplicates_are_found_among_texts_with_much_in_common(spark):
+    # Invented texts: pairs at a similarity of 0.82, and at 0.72 like all the others.
+    rng = random.Random(11)
+    common, rows = sentence(rng, 404), []
+    for first in range(0, 400, 2):
+        own = f"{common} {sentence(rng, 30)}"
+        rows += [(doc, f"{own} {sentence(rng, 47)}") for doc in (first, first + 1)]
+    classes = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert anchors.repeated_passages(none).count() == suffixes.repeated_strings(none).count() == 0
