@@ -1,10 +1,11 @@
 """Personal data found by patterns and a skip-chain conditional random field.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  They miss the
-same data written in another form: a phone number without its plus sign, a card
-number with dots.  So every number-like mention of a text becomes a node of a
-random field.  Neighbouring mentions share a potential, and so do distant
-mentions with the same digits.  Loopy message passing then carries the label of
+same data written in another form: a phone number without its country code, a card
+number with dots, an address with its @ spelled out.  So every mention that looks
+like a number or an address becomes a node of a random field.  Neighbouring
+mentions share a potential, and so do distant mentions of the same or nearly the
+same number or address.  Loopy message passing then carries the label of
 a recognised mention to its other forms, and keeps labels alike throughout a
 document.
 """
@@ -34,9 +35,14 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A mention is one long run of digits, or several short ones with marks between them.
 MENTION = re.compile(r"(?<![A-Za-z0-9])(?:[0-9]{7,}+|[0-9]{1,6}(?:[\x20().\-/]{1,2}[0-9]{1,6})+)(?![A-Za-z0-9])")
+# An address whose marks may be spelled out, or whose domain may lack its end.
+AT, DOT = r"(?:@|\x20?[(\[]at[)\]]\x20?)", r"(?:\.|\x20?[(\[]dot[)\]]\x20?)"
+ADDRESS = re.compile(rf"(?<![a-z0-9._%+-])[a-z0-9._%+-]++{AT}[a-z0-9-]++(?:{DOT}[a-z0-9-]++)*+", re.I | re.A)
+MARKS = ((re.compile(AT, re.I), "@"), (re.compile(DOT, re.I), "."))
 DIGIT = re.compile(r"[0-9]")
 # A mention of fewer digits identifies nobody.
 LEAST_DIGITS = 8
+COUNTRY_DIGITS = 3
 LEARN_DOCUMENTS = 2000
 ROUNDS = 10
 
@@ -82,60 +88,93 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def number_forms(digits: str) -> list[str]:
+    """The digits without leading zeros, then what is left of them without a country code."""
+    whole = digits.lstrip("0")
+    if len(whole) < LEAST_DIGITS:
+        return [digits]
+    shorter = {whole[code:].lstrip("0") for code in range(1, COUNTRY_DIGITS + 1)} - {whole}
+    return [whole, *sorted(form for form in shorter if len(form) >= LEAST_DIGITS)]
+
+
+def address_forms(address: str) -> list[str]:
+    """The address in lower case with plain marks, then without the end of its domain."""
+    for mark, plain in MARKS:
+        address = mark.sub(plain, address)
+    whole = address.lower()
+    name, _, domain = whole.partition("@")
+    host = f"{name}@{domain.partition('.')[0]}"
+    return [whole] if host == whole else [whole, host]
+
+
 @dataclass
 class Mentions:
-    """The number-like mentions of some texts, in order: nodes of the random field."""
+    """The mentions of numbers and addresses in some texts, in order: nodes of the random field."""
 
     document: list[int]
     span: list[tuple[int, int]]
-    digits: list[str]
+    forms: list[list[str]]
     shape: list[list[float]]
     label: list[int]
 
     def edges(self, distant: bool) -> np.ndarray:
-        """Pairs of neighbours, or of each mention with the next of the same digits."""
-        pairs, last = [], {}
+        """Pairs of neighbours, or of each mention with the last ones before it that are the
+        same, or the same but for a part that may be left out."""
+        pairs, last, last_shorter = [], {}, {}
         for node, document in enumerate(self.document):
-            key = (document, self.digits[node]) if distant else document
-            if key in last:
-                pairs.append((last[key], node))
-            last[key] = node
+            whole, *shorter = [(document, form) for form in self.forms[node]] if distant else [document]
+            before = {last.get(whole), last_shorter.get(whole), *map(last.get, shorter)} - {None}
+            pairs += [(other, node) for other in sorted(before)]
+            last[whole] = node
+            last_shorter.update(dict.fromkeys(shorter, node))
         return np.array(pairs, int).reshape(-1, 2)
 
 
+def unrecognised(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Start, end and ``OTHER`` of the mentions that touch no known span nor each other."""
+    found = [m.span() for m in MENTION.finditer(text)] if DIGIT.search(text) else []
+    if "@" in text or "(at)" in (lower := text.lower()) or "[at]" in lower:
+        found += [m.span() for m in ADDRESS.finditer(text)]
+    taken, at, end, free = sorted((s, e) for s, _, e in known), 0, 0, []
+    for start, stop in sorted(found, key=lambda span: (span[0], -span[1])):
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if start >= end and (at == len(taken) or taken[at][0] >= stop):
+            free.append((start, stop, OTHER))
+            end = stop
+    return free
+
+
 def mentions(text_list: list[str], spans: list[list[tuple[int, int, int]]]) -> Mentions:
     found = Mentions([], [], [], [], [])
     for document, (text, known) in enumerate(zip(text_list, spans)):
-        nodes = [(s, e, k) for s, k, e in known if k]
-        taken, end = [], 0
-        for s, e, _ in nodes:
-            if s >= end:
-                taken.append((s, e))
-            else:
-                taken[-1] = (taken[-1][0], max(end, e))
-            end = taken[-1][1]
-        at = 0
-        for m in MENTION.finditer(text) if nodes else ():
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            if at == len(taken) or taken[at][0] >= m.end():
-                nodes.append((m.start(), m.end(), OTHER))
-        for s, e, kind in sorted(nodes):
+        for s, e, kind in sorted([(s, e, k) for s, k, e in known] + unrecognised(text, known)):
             digits = "".join(DIGIT.findall(text[s:e]))
-            if len(digits) >= LEAST_DIGITS or kind != OTHER:
+            address = kind == 0 or kind == OTHER and ADDRESS.fullmatch(text, s, e) is not None
+            if address or len(digits) >= LEAST_DIGITS or kind != OTHER:
                 found.document.append(document)
                 found.span.append((s, e))
-                found.digits.append(digits)
-                found.shape.append([1.0, text[max(0, s - 1):s + 1].count("+"), len(digits) >= 12, len(digits) > 15,
-                                    text.count(".", s, e) == 3, len(digits) < e - s - 1, luhn(digits)])
+                found.forms.append(address_forms(text[s:e]) if address else number_forms(digits))
+                # Only addresses in another form have a shape to learn from: it says little of numbers.
+                found.shape.append([0.0] * 7 + [kind == OTHER] if address else [
+                    1.0, text[max(0, s - 1):s + 1].count("+"), len(digits) >= 12, len(digits) > 15,
+                    text.count(".", s, e) == 3, len(digits) < e - s - 1, luhn(digits), 0.0])
                 found.label.append(kind)
     return found
 
 
+def barred(shape: np.ndarray) -> np.ndarray:
+    """A penalty on labels that cannot be: no number is an e-mail address, and no address a number."""
+    penalty = np.zeros((len(shape), OTHER + 1))
+    penalty[shape[:, 0] > 0, 0] = -30.0
+    penalty[shape[:, 7] > 0, 1:OTHER] = -30.0
+    return penalty
+
+
 @dataclass
 class SkipChain:
     """Unary weights per shape feature and label, and what agreement is worth to
-    neighbours and to distant mentions of the same digits."""
+    neighbours and to distant mentions of the same number or address."""
 
     unary: np.ndarray
     near: float
@@ -145,7 +184,8 @@ class SkipChain:
         """The most probable label per node, by loopy belief propagation.  Labels that
         the patterns gave are evidence and stay."""
         known = np.array(nodes.label)
-        local = np.array(nodes.shape) @ self.unary
+        shape = np.array(nodes.shape, float)
+        local = shape @ self.unary + barred(shape)
         local[known != OTHER] = -30.0
         local[np.flatnonzero(known != OTHER), known[known != OTHER]] = 0.0
         one_way = [(nodes.edges(False), self.near), (nodes.edges(True), self.far)]
@@ -182,16 +222,17 @@ def fit_skip_chain(text_list: list[str]) -> SkipChain:
     Without any mention the potentials rest on their priors.
     """
     nodes = mentions(text_list, [pattern_spans(t) for t in text_list])
-    x = np.array(nodes.shape, float).reshape(-1, 7)
+    x = np.array(nodes.shape, float).reshape(-1, 8)
     y = np.eye(OTHER + 1)[np.array(nodes.label, int)]
     # Unlabelled mentions stay unlabelled unless something speaks for them.
-    w = np.zeros((7, OTHER + 1))
-    w[0, OTHER] = 2.0
-    prior = w.copy()
+    w = np.zeros((8, OTHER + 1))
+    w[[0, 7], OTHER] = 2.0
+    prior, penalty, shaped = w.copy(), barred(x), max(1, int(x.any(1).sum()))
     for _ in range(300):
-        p = np.exp(x @ w - (x @ w).max(1, keepdims=True)) if len(x) else np.zeros((0, OTHER + 1))
+        score = x @ w + penalty
+        p = np.exp(score - score.max(1, keepdims=True)) if len(x) else np.zeros((0, OTHER + 1))
         p /= p.sum(1, keepdims=True) if len(p) else 1
-        w += 0.5 * (x.T @ (y - p) / max(1, len(x)) - 0.02 * (w - prior))
+        w += 0.5 * (x.T @ (y - p) / shaped - 0.02 * (w - prior))
     label = np.array(nodes.label, int)
 
     def worth(distant: bool) -> float:

@@ -129,6 +129,23 @@ def test_personal_data_patterns_and_linked_mentions():
     assert plain == personal.emails(text)
 
 
+def test_personal_data_in_another_form_is_linked():
+    # All addresses and numbers here are made up for the test.
+    learned = ["+1 555 010 9999 and order 20240101-77", "jo@ex.org, 4111 1111 1111 1111"] * 20
+    model = personal.fit_skip_chain(learned)
+
+    def added(text):
+        (base,), (every,) = personal.find_personal_data([text], model)
+        return [(personal.KINDS[k], text[s:e]) for s, k, e in every if (s, k, e) not in base]
+
+    assert added("+1 555 010 9999, later 555-010-9999") == [("phone", "555-010-9999")]
+    assert added("020 7946 0999 is +44 20 7946 0999") == [("phone", "020 7946 0999")]
+    assert added("Jo.B@ex.org or jo.b (at) ex (dot) org or jo.b@ex") == [
+        ("email", "jo.b (at) ex (dot) org"), ("email", "jo.b@ex")]
+    assert added("order 20240101-77, root@host") == []
+    assert personal.mentions(["call 555-010-9999"], [[]]).span == [(5, 17)]
+
+
 def test_top_k_matches_full_search(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(120)]
