@@ -24,6 +24,22 @@ def _counted(docs: DataFrame) -> DataFrame:
         if "n_chars" in docs.columns else docs
 
 
+def _own_key():
+    """A key from a document's id and text, larger than usual ids."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key``: the id, or a key of its own for a text without an id or
+    with one that other texts have too."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    shared = staged(docs.groupBy(F.col("doc_id").alias("shared_id")).agg(
+        F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("shared_id"), "shared_ids")
+    alone = F.col("doc_id").isNotNull() & F.col("shared_id").isNull()
+    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn(
+        "key", F.when(alone, F.col("doc_id").cast("long")).otherwise(_own_key())).drop("shared_id")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
@@ -31,14 +47,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, once."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each near-duplicate class, once.
+
+    Texts without an id of their own come after those that have one.
+    """
+    keyed = _keyed(docs)
+    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings that an earlier document holds too; drop documents of which nothing is left."""
-    return _counted(without_repeated_strings(docs)).where(F.trim("text") != "")
+    """Cut strings that an earlier document holds too; drop documents of which nothing is left.
+
+    Documents that were blank before stay.
+    """
+    marked = docs.withColumns({"given_id": F.col("doc_id"), "blank": F.trim(F.coalesce("text", F.lit(""))) == "",
+                               "doc_id": F.coalesce(F.col("doc_id").cast("long"), _own_key())})
+    left = without_repeated_strings(marked).where(F.col("blank") | (F.trim("text") != ""))
+    return _counted(left.withColumn("doc_id", F.col("given_id")).select(docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

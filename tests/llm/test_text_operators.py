@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kinroll.llm import (anchors, language, neardup, packing, personal, pieces, quality, suffixes, topk, toxicity)
 
 DOCS = "doc_id long, text string, lang string, source string, part string, size int"
@@ -157,6 +158,18 @@ def test_top_k_matches_full_search(spark):
     assert {tuple(r) for r in topk.top_k(vectors, vectors.where("vec_id % 50 = 0")).collect()} == expected
 
 
+def test_pipeline_drops_only_duplicates_and_emptied_texts(spark):
+    # Invented texts; some have no id or share one.
+    rng = random.Random(4)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (2, one), (None, three), (None, three), (3, None), (4, " "), (5, one[7:200])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert {tuple(r) for r in kept.collect()} == {*rows} - {rows[0]} and kept.count() == 6
+    cut = corpus_pipeline.cut_repeats(spark, kept, "").collect()
+    assert {tuple(r) for r in cut} == {(1, two), (2, one), (None, three), (3, ""), (4, " ")}
+
+
 def test_packing_keeps_every_id_once(docs):
     definition = packing.tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
