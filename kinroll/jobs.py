@@ -566,7 +566,10 @@ def generate_registry(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.sources.generate import generate_registry as generate
     root = new_work_dir(spark, "generated")
-    tables = generate(spark, _reg(spark, path), households=1000, members=4, with_policy=True, seed=1)
+    reg = _reg(spark, path)
+    # As many households as the registry has now.
+    households = versions.current(reg.household).count()
+    tables = generate(spark, reg, households=households, members=4, with_policy=True, seed=1)
     out = None
     for name, df in tables.items():
         df.write.parquet(f"{root}/{name}")

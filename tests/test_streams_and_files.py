@@ -139,3 +139,10 @@ def test_a_household_upsert_is_ordered_after_deleting_its_new_head(spark):
             req(3, "upsert_photo", payload='{"person_uuid": "p-9", "photo": "AA=="}')]
     rounds = {r.request_id: r["round"] for r in with_rounds(frame(spark, "change_request", rows)).collect()}
     assert rounds == {"r1": 0, "r2": 1, "r3": 1}
+
+
+def test_generated_registry_is_as_large_as_the_given_one(spark, small_dir):
+    from kinroll import jobs
+    households = spark.read.parquet(f"{small_dir}/household.parquet").where("validity_to IS NULL").count()
+    rows = {r["table_name"]: r["rows"] for r in jobs.generate_registry(spark, small_dir).collect()}
+    assert rows == {"household": households, "insuree": 5 * households, "family_policy": households}
