@@ -83,9 +83,9 @@ def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, size)
 
 
-def held_out(doc_id: str = "doc_id"):
-    """Documents that no model learns from: a fixed quarter, by a hash of the id."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+def held_out(doc_id: str = "doc_id", parts: int = 4):
+    """Documents that no model learns from: a fixed one of ``parts``, by a hash of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 2
 
 
 def bounded_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
