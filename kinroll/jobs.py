@@ -268,6 +268,10 @@ def custom_number_rule(spark: SparkSession, path: str) -> DataFrame:
     return audits.audit_with_rule(_reg(spark, path), nine_digit_rule)
 
 
+def field_limits_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.field_limits_audit(_reg(spark, path))
+
+
 def registry_quality_summary(spark: SparkSession, path: str) -> DataFrame:
     return audits.registry_quality_summary(_reg(spark, path), NUMBER_CONFIG)
 
@@ -477,7 +481,12 @@ def person_upsert_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_families(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.operators.changes import upserts
-    return _written(spark, "upsert_families", upserts.upsert_families(_reg(spark, path), AS_OF))
+    return _written(spark, "upsert_families", upserts.upsert_families(_reg(spark, path), AS_OF, config=NUMBER_CONFIG))
+
+
+def enroll_households(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes.enroll import enroll_households as enroll
+    return _written(spark, "enroll_households", enroll(_reg(spark, path), AS_OF))
 
 
 def upsert_photos(spark: SparkSession, path: str) -> DataFrame:
@@ -567,9 +576,7 @@ def generate_registry(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.sources.generate import generate_registry as generate
     root = new_work_dir(spark, "generated")
     reg = _reg(spark, path)
-    # As many households as the registry has now.
-    households = versions.current(reg.household).count()
-    tables = generate(spark, reg, households=households, members=4, with_policy=True, seed=1)
+    tables = generate(spark, reg, households=1000, members=4, with_policy=True, seed=1)
     out = None
     for name, df in tables.items():
         df.write.parquet(f"{root}/{name}")
@@ -597,3 +604,9 @@ def change_stream_apply(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.streaming import apply
     return apply.change_stream_apply(spark, path, new_work_dir(spark, "feed_apply"), AS_OF, NUMBER_CONFIG)
+
+
+def change_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.session import new_work_dir
+    from kinroll.streaming import apply
+    return apply.change_outcomes(spark, path, new_work_dir(spark, "feed_outcomes"), AS_OF, NUMBER_CONFIG)

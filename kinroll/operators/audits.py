@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinroll.config import DEFAULT_CONFIG, NumberRules, RegistryConfig
 from kinroll.functions import checks
+from kinroll.functions.limits import FIELD_LIMITS, too_long
 from kinroll.operators.versions import current
 from kinroll.sources.registry import Registry, dimension
 
@@ -117,6 +118,22 @@ def audit_required_fields(reg: Registry, config: RegistryConfig = DEFAULT_CONFIG
             .select("id", "missing_field", F.col("missing_field").isNull().alias("is_valid")))
 
 
+def field_limits_audit(reg: Registry) -> DataFrame:
+    """Every text in current people and households that is longer than its input field allows.
+
+    Each table is scanned once, whatever the number of fields.
+    """
+    def table_part(name: str) -> DataFrame:
+        fields = [F.when(too_long(name, f), F.struct(F.lit(f).alias("field"), F.char_length(f).alias("length"),
+                                                     F.lit(limit).alias("max_length")))
+                  for f, limit in FIELD_LIMITS[name].items()]
+        return current(reg.table(name)).select(
+            F.lit(name).alias("table_name"), "id", F.explode(F.array_compact(F.array(*fields))).alias("long")).select(
+            "table_name", "id", "long.*")
+
+    return table_part("insuree").unionByName(table_part("household"))
+
+
 KNOWN_STATUSES = ("AC", "IN", "DE")
 
 

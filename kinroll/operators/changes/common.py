@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from kinroll.session import cut_lineage
 from kinroll.sources.registry import BROADCAST_MAX_ROWS, Registry, fits_broadcast
 
-# While a job runs, the rows it creates carry negative keys that are derived from
-# the request (or from the person concerned) and a slot, which numbers the rows
-# one request creates.  A target list that fits into a row has fewer than
-# MAX_SLOTS uuids.  ``ChangeResult.changed`` then numbers the new rows densely
-# after the table's largest id.
-MAX_SLOTS = 2 ** 28
+# While a job runs, a person, household or photo that it creates carries a negative
+# key derived from its request's seq, so that other new rows can refer to it.  New rows
+# that nothing refers to (history copies and coverage) have no id yet.
+# ``ChangeResult.changed`` then numbers both densely after the table's largest id.
 KEY_BUCKETS = 1024
 
+# What tells the rows without an id apart, so that a rerun numbers them alike.
+UNNUMBERED_ORDER = {"insuree": ("uuid",), "household": ("uuid",), "insuree_photo": ("uuid",),
+                    "coverage": ("person_id", "policy_id", "expiry_date")}
+
 # The columns of each table that may hold the key of a row just created, and the
 # table it belongs to.
 KEY_COLUMNS = {
@@ -38,7 +40,8 @@ class ChangeResult:
     part of the table, so a caller applying many jobs in a row can carry them
     forward instead of rewriting whole tables (see ``streaming.apply``).
     ``tables`` gives each changed table in full: the table of ``base`` with
-    the changed rows put in by id.
+    the changed rows put in by id.  ``entities`` names, where a job creates or
+    updates people or households, the key that each accepted request got.
     """
 
     outcome: DataFrame
@@ -46,6 +49,7 @@ class ChangeResult:
     base: Registry | None = None
     rejects: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    entities: DataFrame | None = None
     _stored: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
     _rows: dict[str, tuple] = field(default_factory=dict, init=False, repr=False, compare=False)
     _keys: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
@@ -63,7 +67,12 @@ class ChangeResult:
         shuffles the table itself.  New rows have their final ids.
         """
         if name not in self._stored:
-            rows, count, _ = self._materialised(name)
+            rows, count, created, unnumbered = self._materialised(name)
+            if unnumbered:
+                after = max_id(self.base.table(name)) + F.lit(created)
+                copies = densely_numbered(rows.filter(F.col("id").isNull()), UNNUMBERED_ORDER[name], after)
+                rows = rows.filter(F.col("id").isNotNull()).unionByName(
+                    copies.withColumn("id", F.col("_number")).select(*rows.columns))
             for column, table in KEY_COLUMNS[name].items():
                 if table in self.changes and self._materialised(table)[2]:
                     keys = self._new_keys(table)
@@ -74,18 +83,21 @@ class ChangeResult:
             self._stored[name] = F.broadcast(rows) if count <= BROADCAST_MAX_ROWS else rows
         return self._stored[name]
 
-    def _materialised(self, name: str) -> tuple[DataFrame, int, int]:
-        """The job's rows of table ``name``, their number and how many of them are new."""
+    def _materialised(self, name: str) -> tuple[DataFrame, int, int, int]:
+        """The job's rows of table ``name``, their number, and how many of them have a
+        provisional id and none."""
         if name not in self._rows:
             rows = cut_lineage(self.changes[name])
-            self._rows[name] = rows, *rows.agg(F.count(F.lit(1)), F.count_if(F.col("id") < 0)).first()
+            self._rows[name] = rows, *rows.agg(F.count(F.lit(1)), F.count_if(F.col("id") < 0),
+                                               F.count_if(F.col("id").isNull())).first()
         return self._rows[name]
 
     def _new_keys(self, name: str) -> DataFrame:
         if name not in self._keys:
-            rows, _, new = self._materialised(name)
-            keys = dense_keys(rows.filter(F.col("id") < 0).select("id"), max_id(self.base.table(name)))
-            self._keys[name] = F.broadcast(keys) if new <= BROADCAST_MAX_ROWS else keys
+            rows, _, created, _ = self._materialised(name)
+            keys = densely_numbered(rows.filter(F.col("id") < 0).select("id"), ("id",), max_id(self.base.table(name)))
+            keys = keys.select(F.col("id").alias("_provisional"), F.col("_number").alias("_final"))
+            self._keys[name] = F.broadcast(keys) if created <= BROADCAST_MAX_ROWS else keys
         return self._keys[name]
 
     def write(self, root: str, mode: str = "errorifexists") -> None:
@@ -128,26 +140,24 @@ def max_id(df: DataFrame) -> Column:
     return F.coalesce(df.select(F.max("id")).scalar(), F.lit(0))
 
 
-def derived_id(owner: Column, slot: Column | int) -> Column:
-    """The provisional key of a row created for ``owner``: a request's seq or a person's id."""
-    slot_col = slot if isinstance(slot, Column) else F.lit(slot)
-    return (-(owner * F.lit(MAX_SLOTS) + slot_col + F.lit(1))).cast("bigint")
+def created_id(seq: Column) -> Column:
+    """The provisional key of the one row that the request ``seq`` creates in a table."""
+    return (-(seq + F.lit(1))).cast("bigint")
 
 
-def dense_keys(provisional: DataFrame, after: Column) -> DataFrame:
-    """``_provisional`` keys and the ``_final`` ones: the numbers that follow ``after``.
+def densely_numbered(rows: DataFrame, order: tuple[str, ...], after: Column) -> DataFrame:
+    """``rows`` with ``_number``: the numbers that follow ``after``.
 
-    Keys are numbered within buckets of a hash, and each bucket starts where the one
-    before it ends.  So no task sees all keys, and a rerun gives the same numbers.
+    Rows are numbered within buckets of a hash, and each bucket starts where the one
+    before it ends.  So no task sees all rows, and a rerun gives the same numbers.
     """
-    keys = provisional.select(F.col("id").alias("_provisional"),
-                              F.pmod(F.xxhash64("id"), F.lit(KEY_BUCKETS)).alias("_bucket"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy("_provisional"))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(KEY_BUCKETS)))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).select(
+    starts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).select(
         "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    return keys.withColumn("_local", local).join(F.broadcast(starts), "_bucket").select(
-        "_provisional", (after + F.col("_start") + F.col("_local")).cast("bigint").alias("_final"))
+    return bucketed.withColumn("_local", local).join(F.broadcast(starts), "_bucket").withColumn(
+        "_number", (after + F.col("_start") + F.col("_local")).cast("bigint")).drop("_bucket", "_local", "_start")
 
 
 def derived_uuid(*parts: Column | str) -> Column:
@@ -159,16 +169,14 @@ def derived_uuid(*parts: Column | str) -> Column:
 
 
 def history_copies(rows: DataFrame, columns: list[str], as_of: dt.date | dt.datetime,
-                   new_id: Column, new_uuid: Column | None) -> DataFrame:
+                   new_uuid: Column) -> DataFrame:
     """Copies of ``rows`` closed at ``as_of`` and pointing at the live row.
 
     ``rows`` carries the table's columns (the state being preserved) plus
-    whatever ``new_id`` and ``new_uuid`` refer to.
+    whatever ``new_uuid`` refers to.  The copies get their ids later.
     """
-    replaced = {"id": new_id.alias("id"), "legacy_id": F.col("id").alias("legacy_id"),
-                "validity_to": as_timestamp(as_of).alias("validity_to")}
-    if new_uuid is not None:
-        replaced["uuid"] = new_uuid.alias("uuid")
+    replaced = {"id": F.lit(None).cast("bigint").alias("id"), "legacy_id": F.col("id").alias("legacy_id"),
+                "validity_to": as_timestamp(as_of).alias("validity_to"), "uuid": new_uuid.alias("uuid")}
     return rows.select(*[replaced.get(c, F.col(c)) for c in columns])
 
 
