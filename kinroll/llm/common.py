@@ -15,6 +15,11 @@ from kinroll.session import ensure_checkpoint_root, new_work_dir
 # processor's cache and a task's memory independent of the batch size.
 STEP_BYTES = 1 << 20
 
+# Longest text, in characters, that goes into a sample from which a model learns.
+LEARN_LENGTH = 50_000
+# Size of a Parquet row group, which a writing task holds in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
                "string": pa.string(), "binary": pa.binary(),
                "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
@@ -56,7 +61,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
             ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="kinroll-"))
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -88,12 +93,21 @@ def held_out(doc_id: str = "doc_id", parts: int = 4):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 2
 
 
+def drawn(share: float):
+    """Whether a document is in a sample of this ``share``, by a hash of its id: the same ones on every run."""
+    size = 1 << 62
+    return F.xxhash64(F.col("doc_id"), F.lit("sample")).bitwiseAND(size - 1) < int(size * min(1.0, share))
+
+
 def bounded_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label`` (all, where there are
-    fewer), chosen by a hash of ``doc_id``: the same rows on every run."""
+    """About ``per_label`` rows of each value of ``label``; all, where there are fewer."""
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
     keep = F.lit(False)
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
     for value, n in counts.items():
-        keep = keep | ((F.col(label) == F.lit(value)) & (draw < int(1_000_000 * min(1.0, per_label / n))))
+        keep = keep | ((F.col(label) == F.lit(value)) & drawn(per_label / n))
     return df.where(keep)
+
+
+def learnable(text: str = "text"):
+    """Texts that models may learn from: not NULL, and short enough for a sample of them to fit into memory."""
+    return F.length(text) <= LEARN_LENGTH

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import bounded_sample, held_out, map_batches, read_table, texts
+from kinroll.llm.common import bounded_sample, held_out, learnable, map_batches, read_table, texts
 from kinroll.llm.linear import train_svm
 
 # Families of common languages (ISO 639-1 codes).  Any other label is a family of its own.
@@ -87,9 +87,9 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel | None:
-    """Train on a bounded sample of the documents that have a text and a ``lang``;
-    None where there are none."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    """Train on a bounded sample of the documents that have a ``lang`` and a text that is not
+    very long; None where there are none."""
+    known = docs.where(F.col("lang").isNotNull() & learnable())
     rows = bounded_sample(known.select("doc_id", "text", "lang"), "lang", LEARN_PER_LANGUAGE).orderBy("doc_id").collect()
     examples, languages = [], []
     for row in rows:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import map_batches, read_table, texts
+from kinroll.llm.common import drawn, learnable, map_batches, read_table, texts
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -207,10 +207,8 @@ class SkipChain:
 
 
 def learn_skip_chain(docs: DataFrame) -> SkipChain:
-    """The random field, fitted to a bounded sample of the documents."""
-    total = max(1, docs.count())
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
-    sample = texts(docs).where(draw < int(1e6 * min(1, LEARN_DOCUMENTS / total)))
+    """The random field, fitted to a bounded sample of the documents that are not very long."""
+    sample = texts(docs).where(learnable() & drawn(LEARN_DOCUMENTS / max(1, docs.count())))
     return fit_skip_chain([r["text"] for r in sample.orderBy("doc_id").select("text").collect()])
 
 

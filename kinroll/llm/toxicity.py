@@ -9,6 +9,7 @@ tell where in a document the toxic sentences are.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import bounded_sample, held_out, map_batches, read_table, texts
+from kinroll.llm.common import bounded_sample, held_out, learnable, map_batches, read_table, steps, texts
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -54,12 +55,13 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the sentence model to document labels, on a bounded sample of each class.
 
-    Rows without a label or text are left out.  With one class only, the model
-    knows no words and scores every text 0.
+    Rows without a label or text are left out, and so are very long texts.  With one class
+    only, the model knows no words and scores every text 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
-        bounded_sample(known, "toxic", LEARN_PER_LABEL), "doc_id").orderBy("doc_id").collect()
+    # The sample has a bounded number of rows, so the texts stay where they are.
+    rows = docs.where(learnable()).select("doc_id", "text").join(
+        F.broadcast(bounded_sample(known, "toxic", LEARN_PER_LABEL)), "doc_id").orderBy("doc_id").collect()
     y = np.array([r["toxic"] for r in rows], float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 0.0)
@@ -119,6 +121,15 @@ def toxicity_score(model: ToxicityModel, text: str = "text"):
     return score(F.col(text))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:
+    """``docs``, with all their columns, less those whose text scores ``threshold`` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in steps(batch)):
+            yield part.filter(pa.array([model.score(t or "") < threshold for t in part["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxic_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """One row per offending sentence: ``doc_id``, ``start`` and ``end`` (code points), ``score``."""
     def run(batch: pa.RecordBatch) -> dict:
