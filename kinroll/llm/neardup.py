@@ -198,7 +198,9 @@ def similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     groups are compared with each other.
     """
     members = shared_buckets(distinct.select("doc_id", "size", F.explode("bands").alias("bucket")))
-    elements = staged(with_elements(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "elements")
+    # Written out, the list of ids has a known size: where it is small, it goes to the texts and not they to it.
+    compared = staged(members.select("doc_id").distinct(), "compared")
+    elements = staged(with_elements(docs.join(compared, "doc_id", "left_semi")), "elements")
     led = staged(alike(leader_pairs(members), elements), "links")
     across = staged(pairs_across(open_texts(members, led), elements), "pairs")
     return led.union(alike(across, elements))
