@@ -5,14 +5,18 @@ and phrases).  Mergeable quantile sketches of every signal are built per
 language and source; a fence above their quartiles replaces a fixed cutoff, so
 a source whose normal text is unusual is judged by its own standard.  The fences
 are joined back to the documents, and a document beyond any of them is dropped.
+
+A sketch counts values in buckets whose bounds grow by a fixed factor, so its quantiles have a
+bounded relative error, and merging sketches adds their counts: every run gives the same fences.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinroll.llm.common import map_batches, read_table, staged, texts
@@ -21,9 +25,11 @@ SYMBOLS = "#*$%&|<>"
 # The fence of a signal lies this many interquartile ranges above its third
 # quartile, and never closer to it than the signal's own least width.
 FENCE_RANGES = 4.0
-LEAST_WIDTH = {"word_length": 4.0, "symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.25}
-# A group of fewer documents takes the fences of its whole language.
-LEAST_GROUP = 200
+LEAST_WIDTH = {"word_length": 0.75, "symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.25}
+# Each source is judged as if it had so many more documents, like those of its whole language.
+USUAL_DOCUMENTS = 200
+# Factor between the bounds of neighbouring buckets.
+BUCKET_GROWTH = 1.01
 
 MEASURES = ("doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long,"
             " n_lines long, n_dup_lines long, n_repeat_words long")
@@ -72,26 +78,35 @@ def with_signals(measures: DataFrame) -> DataFrame:
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))})
 
 
+def sketches(signals: DataFrame) -> DataFrame:
+    """``n`` documents in each ``bucket`` of each ``signal``, per language and source; bucket NULL holds zeros."""
+    bucket = lambda s: F.when(F.col(s) > 0, F.floor(F.log(F.col(s)) / float(np.log(BUCKET_GROWTH))))
+    values = F.array(*[F.struct(F.lit(s).alias("signal"), bucket(s).alias("bucket")) for s in LEAST_WIDTH])
+    return signals.where(~F.col("base_failed")).select("lang", "source", F.explode(values).alias("v")).groupBy(
+        "lang", "source", "v.signal", "v.bucket").agg(F.count("*").alias("n"))
+
+
 def fences(signals: DataFrame) -> DataFrame:
     """The upper limit of every signal per language and source.
 
-    The sketches of the sources are merged into those of their language, which
-    stand in for sources with few documents.
+    The sketch of a source is merged with a share of its language's, which decides where
+    the source has few documents and fades as it grows.
     """
-    names = list(LEAST_WIDTH)
-    own = signals.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(s)).alias(s) for s in names])
-    whole = own.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(F.col(s)).alias(f"whole_{s}") for s in names])
-    both = own.join(whole, F.col("lang") == F.col("whole_lang"))
-
-    def fence(signal: str):
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(signal)).otherwise(F.col(f"whole_{signal}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(F.lit(LEAST_WIDTH[signal]), FENCE_RANGES * (high - low))
-
-    return both.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"),
-                       *[fence(s).alias(f"fence_{s}") for s in names])
+    own = staged(sketches(signals), "sketches")
+    whole = own.groupBy("lang", "signal", "bucket").agg(F.sum("n").alias("n")).withColumn(
+        "n", USUAL_DOCUMENTS * F.col("n") / F.sum("n").over(Window.partitionBy("lang", "signal")))
+    usual = own.select("lang", "source", "signal").distinct().join(whole, ["lang", "signal"])
+    merged = own.unionByName(usual).groupBy("lang", "source", "signal", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("lang", "source", "signal")
+    reached = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
+    value = F.when(F.col("bucket").isNull(), 0.0).otherwise(F.pow(F.lit(BUCKET_GROWTH), F.col("bucket") + 1))
+    quartiles = merged.select("lang", "source", "signal", value.alias("value"), reached.alias("reached")).groupBy(
+        "lang", "source", "signal").agg(*[F.min(F.when(F.col("reached") >= q, F.col("value"))).alias(name)
+                                          for name, q in (("low", 0.25), ("high", 0.75))])
+    least = F.create_map(*[F.lit(x) for pair in LEAST_WIDTH.items() for x in pair])[F.col("signal")]
+    fence = F.col("high") + F.greatest(least, FENCE_RANGES * (F.col("high") - F.col("low")))
+    return quartiles.withColumn("fence", fence).groupBy(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source")).agg(
+        *[F.max(F.when(F.col("signal") == s, F.col("fence"))).alias(f"fence_{s}") for s in LEAST_WIDTH])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
