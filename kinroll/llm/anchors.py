@@ -55,7 +55,7 @@ class Words:
     def candidates(self) -> tuple[np.ndarray, ...]:
         """Full windows around anchor hits: position, distinct keys, first holder, place."""
         at, keys, _, several, place = self.probes()
-        hit = several | answered(self.group.answers.get(1, []), slices(keys, self.group.spans))
+        hit = several | answered(self.group.answers.get(1, []), slices(keys, self.group.spans)[1])
         near = np.zeros(self.count + WINDOW + 1, np.int64)
         anchors = at[hit[place]]
         np.add.at(near, np.maximum(0, anchors - (WINDOW - BLOCK)), 1)
@@ -68,7 +68,7 @@ class Words:
     def removed(self) -> np.ndarray:
         """Which words a window covers that an earlier document holds too."""
         at, keys, low, place = self.candidates()
-        earlier = answered(self.group.answers.get(2, []), slices(keys, self.group.spans))
+        earlier = answered(self.group.answers.get(2, []), slices(keys, self.group.spans)[1])
         gone = at[earlier[place] | (self.rank[at] > low[place])]
         cover = np.zeros(self.count + 1, np.int64)
         np.add.at(cover, gone, 1)
@@ -78,10 +78,10 @@ class Words:
 
 def ask_blocks(group: Group) -> list[dict]:
     _, keys, indexed, _, _ = Words(group).probes()
-    starts = slices(keys, group.spans)
+    spans, starts = slices(keys, group.spans)
     # The low half of a key is enough here: a chance hit is only looked at in vain.
-    return [{"keys": keys[s:e].astype(np.uint32).tobytes(), "more": bits(indexed[s:e])}
-            for s, e in zip(starts[:-1], starts[1:])]
+    return [{"span": span, "keys": keys[s:e].astype(np.uint32).tobytes(), "more": bits(indexed[s:e])}
+            for span, s, e in zip(spans.tolist(), starts[:-1], starts[1:])]
 
 
 def match_blocks(asked: list[dict]) -> list[bytes]:
@@ -97,8 +97,8 @@ def match_blocks(asked: list[dict]) -> list[bytes]:
 
 def ask_windows(group: Group) -> list[dict]:
     _, keys, low, _ = Words(group).candidates()
-    starts = slices(keys, group.spans)
-    return [{"keys": planes(keys[s:e]), "firsts": planes(group.distinct[low[s:e]])} for s, e in zip(starts[:-1], starts[1:])]
+    spans, starts = slices(keys, group.spans)
+    return [{"span": span, "keys": planes(keys[s:e]), "firsts": planes(group.distinct[low[s:e]])} for span, s, e in zip(spans.tolist(), starts[:-1], starts[1:])]
 
 
 def _each_document(docs: DataFrame, schema, finish) -> DataFrame:

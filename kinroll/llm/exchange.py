@@ -4,7 +4,7 @@ Finding repeats needs to know, for very many windows of text, whether another
 document holds the same one.  A row per window would be far too much to shuffle.
 So documents are dealt into groups of a few megabytes, by a hash of their id.
 Each group sorts its distinct keys and sends them as packed arrays, one to each
-range of keys.  The task of a range answers every group with one bit or number
+range of keys that it has any of.  The task of a range answers every group with one bit or number
 per key, in the order in which they were asked.
 """
 
@@ -60,10 +60,9 @@ class Corpus:
 
         def send(part: int, group: Group) -> pa.Table:
             asked = question(group)
-            columns = {"span": range(len(asked)), "part": [part] * len(asked),
+            columns = {"span": [a["span"] for a in asked], "part": [part] * len(asked),
                        **{n: [a.get(n, b"") for a in asked] for n in ("keys", "firsts", "more")}}
-            return pa.Table.from_batches([as_batch(columns, sent_form)]).filter(
-                pa.compute.greater(pa.compute.binary_length(pa.array(columns["keys"], pa.binary())), 0))
+            return pa.Table.from_batches([as_batch(columns, sent_form)])
 
         def reply(table: pa.Table) -> pa.Table:
             table = table.sort_by("part")
@@ -115,10 +114,16 @@ def with_text(group: Group, texts: list[str], columns: list[str]) -> pa.Table:
     return table.set_column(at, "text", pa.array(texts, table.schema.field(at).type))
 
 
-def slices(keys: np.ndarray, spans: int) -> np.ndarray:
-    """Where each of ``spans`` equal ranges of 64-bit keys begins in sorted ``keys``."""
-    edges = np.array([(i << 64) // spans for i in range(1, spans)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(int)
+def slices(keys: np.ndarray, spans: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``spans`` equal ranges of 64-bit keys that hold any of the sorted ``keys``, and where each
+    begins among them (one more entry marks the end).
+
+    So a group's messages are never more than its keys, however many ranges the corpus needs.
+    """
+    half = np.uint64(32)
+    span = ((keys >> half) * np.uint64(spans)) >> half
+    begins = np.flatnonzero(np.append(True, span[1:] != span[:-1])[:len(keys)])
+    return span[begins].astype(np.int64), np.append(begins, len(keys))
 
 
 def planes(numbers: np.ndarray) -> bytes:
@@ -141,8 +146,7 @@ def unbits(raw: bytes, count: int) -> np.ndarray:
 
 def answered(answers: list[bytes], starts: np.ndarray) -> np.ndarray:
     """The bits of all ranges, joined in the order of the sorted keys."""
-    counts = [n for n in np.diff(starts).tolist() if n]
-    return np.concatenate([unbits(a, n) for a, n in zip(answers, counts)] or [np.zeros(0, bool)])
+    return np.concatenate([unbits(a, n) for a, n in zip(answers, np.diff(starts).tolist())] or [np.zeros(0, bool)])
 
 
 def smaller_elsewhere(asked: list[dict]) -> list[bytes]:

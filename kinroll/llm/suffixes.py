@@ -74,7 +74,7 @@ class Suffixes:
         (in order of content) and the first document that holds it.
         """
         keys, first, last, place = first_holders(self.key, self.rank)
-        hit = (first != last) | answered(self.group.answers.get(1, []), slices(keys, self.group.spans))
+        hit = (first != last) | answered(self.group.answers.get(1, []), slices(keys, self.group.spans)[1])
         anchors = np.flatnonzero(hit[place])
         at, low, high = self.at[anchors], self.low[anchors], self.high[anchors]
         shape = mix(((at - low) * 64 + at - high).astype(np.uint64) * BASE)
@@ -106,9 +106,9 @@ class Suffixes:
 
 def ask_anchors(group: Group) -> list[dict]:
     keys = np.unique(Suffixes(group).key)
-    starts = slices(keys, group.spans)
+    spans, starts = slices(keys, group.spans)
     # The low half of a key is enough here: a chance hit is only looked at in vain.
-    return [{"keys": keys[s:e].astype(np.uint32).tobytes()} for s, e in zip(starts[:-1], starts[1:])]
+    return [{"span": span, "keys": keys[s:e].astype(np.uint32).tobytes()} for span, s, e in zip(spans.tolist(), starts[:-1], starts[1:])]
 
 
 def match_anchors(asked: list[dict]) -> list[bytes]:
@@ -127,10 +127,10 @@ def ask_contexts(group: Group) -> list[dict]:
     where = at[:, None] + np.arange(-LEFT, LENGTH)
     around = np.where((where >= low[:, None]) & (where < high[:, None] + LENGTH), padded[where + LEFT], 0).astype(np.uint8)
     reach = np.stack([at - high, at - low], 1).astype(np.uint8)
-    starts = slices(found.key[one], group.spans)
-    return [{"keys": pa.compress(around[s:e].tobytes(), "zstd", asbytes=True) if e > s else b"",
+    spans, starts = slices(found.key[one], group.spans)
+    return [{"span": span, "keys": pa.compress(around[s:e].tobytes(), "zstd", asbytes=True),
              "firsts": planes(group.distinct[first[s:e]]), "more": reach[s:e].tobytes()}
-            for s, e in zip(starts[:-1], starts[1:])]
+            for span, s, e in zip(spans.tolist(), starts[:-1], starts[1:])]
 
 
 def sort_suffixes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

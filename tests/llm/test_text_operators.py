@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kinroll.llm import (anchors, language, neardup, packing, personal, pieces, quality, suffixes, topk, toxicity)
+from kinroll.llm.common import drawn
 
 DOCS = "doc_id long, text string, lang string, source string, part string, size int"
 
@@ -99,6 +100,23 @@ def test_quality_counts(docs):
     assert quality.measure("a b c\na b c\n\n#x") == (7, 8, 1, 3, 1, 6)
 
 
+def test_quality_limits_follow_each_source_and_are_the_same_on_every_run(spark):
+    # Invented signals: one source has longer words than the other; a third has few documents.
+    rng = random.Random(8)
+    usual = {"short": 4.0, "long": 9.0, "few": 9.0}
+    rows = [(source, usual[source] + rng.random(), 0.0, 0.0, rng.random() / 50, False)
+            for source, n in (("short", 3000), ("long", 3000), ("few", 20)) for _ in range(n)]
+    signals = spark.createDataFrame(rows, "source string, word_length double, symbol_share double, dup_line_share double,"
+                                          " repeat_share double, base_failed boolean").selectExpr("'xx' AS lang", "*")
+    limits = {r["fence_source"]: r["fence_word_length"] for r in quality.fences(signals).collect()}
+    assert limits == {r["fence_source"]: r["fence_word_length"] for r in quality.fences(signals.repartition(7)).collect()}
+    for source in ("short", "long"):
+        values = np.quantile([r[1] for r in rows if r[0] == source], (0.25, 0.75))
+        assert abs(limits[source] - values[1] - 4 * (values[1] - values[0])) < 1.0
+    # A small source is judged mostly by its language, where both kinds of words are usual.
+    assert limits["few"] > limits["long"]
+
+
 def test_toxicity_learns_words_from_document_labels(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 40) + (". grumph you. " if i % 4 == 0 else ". ") + sentence(rng, 9), int(i % 4 == 0))
@@ -170,6 +188,36 @@ def test_pipeline_drops_only_duplicates_and_emptied_texts(spark):
     assert {tuple(r) for r in cut} == {(1, two), (2, one), (None, three), (3, ""), (4, " ")}
 
 
+def test_pipeline_stages_leave_other_columns_alone(spark, tmp_path):
+    # Invented texts, in a table whose columns are named like those that the stages add.
+    names = ("key", "blank", "given_id", "shared_id", "__part", "given", "again", "repeated", "a.b")
+    rng = random.Random(6)
+    shared = sentence(rng, 60)
+    rows = [(i, f"{sentence(rng, 30)} {shared}. {'you grumph' if i % 4 == 0 else 'fine'}. call +1 555 010 99{i}") for i in range(10, 50)]
+    rows += [(None, sentence(rng, 40)), (11, rows[1][1]), (60, None)]
+    schema = "doc_id long, text string, n_chars int, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(i, t, len(t or ""), *[f"{n}{i}" for n in names]) for i, t in rows], schema)
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(10, 50)], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == schema.replace("`", "").replace(" long", "").replace(" string", "").replace(" int", "").split(", ")
+        docs = spark.createDataFrame(docs.collect(), schema)
+    left = docs.collect()
+    assert {r["doc_id"] for r in left} == {i for i, _ in rows if i is None or i % 4 or i == 60}
+    assert all(r[n] == f"{n}{r['doc_id']}" for r in left for n in names)
+    assert all("555" not in (r["text"] or "") and r["n_chars"] == len(r["text"] or "") for r in left)
+    packed = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    assert len({r["doc_id"] for r in packed}) == len(left)
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    share = spark.range(100_000).withColumnRenamed("id", "doc_id")
+    assert 250 < share.where(drawn(400 / 1e5)).count() < 550
+    # Of 10 billion documents, 400 are wanted: the bound stays above zero.
+    assert int((1 << 62) * 400 / 1e10) > 0 and share.where(drawn(1e-12)).count() == 0
+
+
 def test_packing_keeps_every_id_once(docs):
     definition = packing.tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
