@@ -15,13 +15,29 @@ from kinroll.llm.neardup import near_duplicate_classes
 from kinroll.llm.packing import pack_documents, tokenizer_definition
 from kinroll.llm.personal import learn_skip_chain, redact
 from kinroll.llm.suffixes import without_repeated_strings
-from kinroll.llm.toxicity import REJECT_FROM, learn_toxicity, toxicity_score
+from kinroll.llm.toxicity import learn_toxicity, without_toxic
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars``, where there is one, true to a changed text."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else docs
+# Holds the columns that a document came with, but for the text, so that the stages may add any others.
+GIVEN = "given"
+
+
+def _given(docs: DataFrame):
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias(GIVEN)
+
+
+def _returned(docs: DataFrame, columns: list[str], changed: bool = True) -> DataFrame:
+    """The documents with the ``columns`` that they came with; ``n_chars``, where there is one, follows a changed text."""
+    kinds = docs.schema[GIVEN].dataType
+
+    def column(name: str):
+        if name == "text":
+            return F.col("text")
+        if name == "n_chars" and changed:
+            return F.length("text").cast(kinds[name].dataType).alias(name)
+        return F.col(f"{GIVEN}.`{name}`").alias(name)
+
+    return docs.select(*map(column, columns))
 
 
 def _own_key():
@@ -30,20 +46,23 @@ def _own_key():
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``key``: the id, or a key of its own for a text without an id or
-    with one that other texts have too."""
-    text = F.xxhash64(F.coalesce("text", F.lit("")))
-    shared = staged(docs.groupBy(F.col("doc_id").alias("shared_id")).agg(
-        F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("shared_id"), "shared_ids")
-    alone = F.col("doc_id").isNotNull() & F.col("shared_id").isNull()
-    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn(
-        "key", F.when(alone, F.col("doc_id").cast("long")).otherwise(_own_key())).drop("shared_id")
+    """Each document as ``given``, with its ``text`` and a ``doc_id`` that no other text has.
+
+    That is a key of its own for a text without an id or with one that occurs again.
+    ``again`` marks these documents.
+    """
+    repeated = staged(docs.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("repeated")).agg(
+        F.count("*").alias("n")).where("n > 1").select("repeated"), "repeated_ids")
+    again = F.col("doc_id").isNull() | F.col("repeated").isNotNull()
+    return docs.select(_given(docs), "doc_id", "text").join(
+        repeated, F.col("doc_id") == F.col("repeated"), "left").select(
+        GIVEN, F.when(again, _own_key()).otherwise(F.col("doc_id").cast("long")).alias("doc_id"), "text", again.alias("again"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return docs.where(toxicity_score(model) < REJECT_FROM)
+    return _returned(without_toxic(docs.select(_given(docs), "text"), model), docs.columns, changed=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +71,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without an id of their own come after those that have one.
     """
     keyed = _keyed(docs)
-    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
-    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    classes = near_duplicate_classes(keyed.select("doc_id", "text"))
+    kept = staged(classes.where("doc_id = class_id").select("doc_id").distinct(), "kept_ids")
+    left = keyed.join(kept, "doc_id", "left_semi")
+    # Only rows that repeat both id and text still share a key.
+    once = left.where("again").dropDuplicates(["doc_id"])
+    return _returned(left.where("NOT again").unionByName(once), docs.columns, changed=False)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,20 +84,24 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents that were blank before stay.
     """
-    marked = docs.withColumns({"given_id": F.col("doc_id"), "blank": F.trim(F.coalesce("text", F.lit(""))) == "",
-                               "doc_id": F.coalesce(F.col("doc_id").cast("long"), _own_key())})
+    marked = docs.select(_given(docs), F.coalesce(F.col("doc_id").cast("long"), _own_key()).alias("doc_id"),
+                         "text", (F.trim(F.coalesce("text", F.lit(""))) == "").alias("blank"))
     left = without_repeated_strings(marked).where(F.col("blank") | (F.trim("text") != ""))
-    return _counted(left.withColumn("doc_id", F.col("given_id")).select(docs.columns))
+    return _returned(left, docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _counted(redact(docs, learn_skip_chain(docs)))
+    return _returned(redact(docs.select(_given(docs), "text"), learn_skip_chain(docs)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return pack_documents(docs, tokenizer_definition())
+    """Tokenize the documents and pack them into training sequences.
+
+    A document without an id is packed under a key made from its text.
+    """
+    return pack_documents(docs.select(F.coalesce(F.col("doc_id").cast("long"), _own_key()).alias("doc_id"), "text"),
+                          tokenizer_definition())
 
 
 STAGES = [
