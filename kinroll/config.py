@@ -28,6 +28,8 @@ class RegistryConfig:
     numbers: NumberRules = field(default_factory=NumberRules)
     worker_mode: bool = False
     photo_required: bool = False
+    # Folder, or URI of one, that holds the photos stored as files.
+    photo_root: str | None = None
     facility_mandatory: bool = False
 
 

@@ -558,7 +558,7 @@ def registry_delta(spark: SparkSession, path: str) -> DataFrame:
 def read_photos(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.session import new_work_dir
     from kinroll.sources import photos
-    return photos.read_photos(spark, _reg(spark, path).insuree_photo, new_work_dir(spark, "photo_root"))
+    return photos.read_photos(_reg(spark, path).insuree_photo, new_work_dir(spark, "photo_root"))
 
 
 def write_photos(spark: SparkSession, path: str) -> DataFrame:

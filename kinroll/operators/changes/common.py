@@ -25,7 +25,7 @@ UNNUMBERED_ORDER = {"insuree": ("uuid",), "household": ("uuid",), "insuree_photo
 # table it belongs to.
 KEY_COLUMNS = {
     "insuree": {"id": "insuree", "legacy_id": "insuree", "family_id": "household", "photo_id": "insuree_photo"},
-    "household": {"id": "household", "legacy_id": "household"},
+    "household": {"id": "household", "legacy_id": "household", "head_person_id": "insuree"},
     "insuree_photo": {"id": "insuree_photo", "legacy_id": "insuree_photo", "person_id": "insuree"},
     "coverage": {"id": "coverage"},
 }

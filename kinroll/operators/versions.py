@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def is_current(df: DataFrame | None = None, prefix: str = "") -> Column:
-    return F.col(f"{prefix}validity_to").isNull()
-
-
 def current(df: DataFrame) -> DataFrame:
     """Rows that are valid now: ``validity_to IS NULL``."""
     return df.filter(F.col("validity_to").isNull())
@@ -113,10 +109,6 @@ def version_timeline(df: DataFrame, tracked: Sequence[str] | None = None) -> Dat
                        changed.alias("changed"))
 
 
-# What a version carries besides its person's state.
-VERSION_COLUMNS = ("id", "uuid", "legacy_id", "audit_user_id", "validity_from", "validity_to")
-
-
 def version_delta(df: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
     """Entities whose state differs between two instants, with the later state.
 

@@ -12,10 +12,15 @@ import pytest
 from kinroll.session import build_session, ensure_checkpoint_root
 
 
+# The tables are small and the plans many: compiling them would take longer than running them.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+               "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", "kinroll-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "6g"})
+                            extra={"spark.driver.memory": "6g", **INTERPRETED})
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their checkpoint folder; on a cluster the setting comes from
     # the cluster and is left alone.

@@ -37,16 +37,25 @@ def test_malformed_numbers(spark):
     assert _codes(spark, values, lambda c: checks.modulus_error(c, 7)) == [5, 5, 5, 5, None]
 
 
-@pytest.mark.parametrize("length,modulus,vectors", [
-    (5, None, {None: 2, "": 2, "foo": 3, "12345": 0, "1234567": 3}),
-    (7, None, {"12345": 3, "1234567": 0}),
-    (5, 7, {None: 2, "12342": 0, "12345": 4, "1234567": 3}),
-    (7, 5, {"12345": 3, "1234561": 0, "1234560": 4}),
-    (None, None, {None: 0, "valid": 0, "fail1": 0}),
-])
-def test_number_format_vectors(spark, length, modulus, vectors):
-    got = _codes(spark, list(vectors), lambda c: checks.number_format_error(c, length, modulus))
-    assert got == list(vectors.values())
+def numbers_of(length, modulus):
+    """A number with the right check digit, and one with the next digit instead."""
+    payload = int("8" * (length - 1))
+    check = payload % modulus
+    return f"{payload}{check}", f"{payload}{(check + 1) % 10}"
+
+
+@pytest.mark.parametrize("modulus", [5, 7, 9])
+@pytest.mark.parametrize("length", [4, 9])
+def test_length_comes_before_the_check_digit(spark, length, modulus):
+    good, bad = numbers_of(length, modulus)
+    got = _codes(spark, [None, "", good[1:], "0" + good, good, bad, "x" * length],
+                 lambda c: checks.number_format_error(c, length, modulus))
+    assert got == [2, 2, 3, 3, 0, 4, 5]
+
+
+def test_without_rules_every_number_is_accepted(spark):
+    assert _codes(spark, [None, "", "any text"], lambda c: checks.number_format_error(c, None, None)) == [0, 0, 0]
+    assert _codes(spark, [None, "any", "anything"], lambda c: checks.number_format_error(c, 3, None)) == [2, 0, 3]
 
 
 def test_national_ids(spark):

@@ -60,10 +60,43 @@ def test_photo_payload_round_trip(spark, tmp_path):
     stored = updated.filter("id = 1").first()
     assert (stored.folder, stored.filename) == ("2024/3/5/42", "3f1c2e9a-0000-4000-8000-000000000001")
     # Read back from the file alone, with the inline payload dropped.
-    from_files = photos.read_photos(spark, updated.withColumn("photo", F.lit(None).cast("string")), root)
+    from_files = photos.read_photos(updated.withColumn("photo", F.lit(None).cast("string")), root)
     got = {r.id: (r.source, r.payload) for r in from_files.collect()}
     assert got[1] == ("file", bytearray(data)) or got[1] == ("file", data)
     assert got[2] == ("none", None)
+    # The folder may be given as a URI, and holds no half-written files.
+    assert {r.id: r.source for r in photos.read_photos(updated.drop("photo").withColumn(
+        "photo", F.lit(None).cast("string")), f"file://{root}").collect()} == {1: "file", 2: "none"}
+    assert [p.name for p in (tmp_path / "photos").rglob("*") if p.is_file()] == [stored.filename]
+    # Copied on by a manifest, which also names a file that does not exist.
+    manifest = spark.createDataFrame([(1, 42, paths[0]), (2, 43, "x/none.jpg")], "photo_id long, person_id long, path string")
+    copied = photos.import_photo_files(manifest, root, str(tmp_path / "copies"), dt.date(2024, 4, 6)).collect()
+    assert [(r.photo_id, r.size) for r in copied] == [(1, len(data))]
+    assert (tmp_path / "copies" / copied[0].path).read_bytes() == data
+
+
+def test_resending_a_picture_that_is_stored_as_a_file_changes_nothing(spark, tmp_path):
+    from kinroll.config import RegistryConfig
+    from kinroll.operators.changes.upserts import upsert_photos
+    from tests.registry_rows import make_registry
+    from tests.test_report_rules import person
+
+    # Made-up pictures.
+    (tmp_path / "2024").mkdir()
+    (tmp_path / "2024" / "one").write_bytes(b"picture one")
+    reg = make_registry(spark, insuree=[person(1, 1, photo_id=7)], insuree_photo=[
+        {"id": 7, "uuid": "one", "person_id": 1, "folder": "2024", "filename": "one", "officer_id": 1,
+         "date": dt.date(2024, 1, 1), "validity_from": T0}])
+
+    def actions(config, picture):
+        payload = f'{{"person_uuid": "p-1", "photo": "{base64.b64encode(picture).decode()}"}}'
+        request = {"request_id": "r1", "seq": 1, "ts": T0, "kind": "upsert_photo", "status": 0, "target_uuids": [],
+                   "audit_user_id": 1, "payload": payload}
+        return [r.action for r in upsert_photos(reg, dt.date(2025, 1, 1), frame(spark, "change_request", [request]),
+                                                config).outcome.collect()]
+
+    config = RegistryConfig(photo_root=str(tmp_path))
+    assert actions(config, b"picture one") == ["unchanged"] and actions(config, b"picture two") == ["versioned"]
 
 
 def test_export_round_trip(spark, tmp_path):
@@ -141,8 +174,30 @@ def test_a_household_upsert_is_ordered_after_deleting_its_new_head(spark):
     assert rounds == {"r1": 0, "r2": 1, "r3": 1}
 
 
-def test_generated_registry_is_as_large_as_the_given_one(spark, small_dir):
+def test_generated_registry_keeps_its_rules(spark, small_dir):
+    from kinroll.operators.versions import current
+    from kinroll.sources.generate import generate_registry
+    from kinroll.sources.registry import load_registry
+
+    reg, day = load_registry(spark, small_dir), dt.date(2025, 1, 1)
+    tables = generate_registry(spark, reg, households=50, members=4, with_policy=True, seed=1, as_of=day)
+    homes, people, policies = (tables[n].collect() for n in ("household", "insuree", "family_policy"))
+    assert (len(homes), len(people), len(policies)) == (50, 250, 50)
+    villages = {r.id for r in current(reg.area).filter("type = 'V'").collect()}
+    by_id = {p.id: p for p in people}
+    for home in homes:
+        head = by_id[home.head_person_id]
+        members = [p for p in people if p.family_id == home.id]
+        assert home.location_id in villages and head.family_id == home.id and [p.id for p in members if p.head] == [head.id]
+        assert {p.last_name for p in members} == {head.last_name}
+        assert all(0 <= (day - p.dob).days // 365.2425 <= 105 for p in members)
+    products, officers = ({r.id for r in current(reg.table(t)).collect()} for t in ("product_plan", "enrollment_officer"))
+    assert all(p.product_id in products and p.officer_id in officers for p in policies)
+    again = generate_registry(spark, reg, households=50, members=4, with_policy=True, seed=1, as_of=day)
+    assert sorted(again["insuree"].collect()) == sorted(people)
+
+
+def test_generate_job_writes_its_standard_number_of_households(spark, small_dir):
     from kinroll import jobs
-    households = spark.read.parquet(f"{small_dir}/household.parquet").where("validity_to IS NULL").count()
     rows = {r["table_name"]: r["rows"] for r in jobs.generate_registry(spark, small_dir).collect()}
-    assert rows == {"household": households, "insuree": 5 * households, "family_policy": households}
+    assert rows == {"household": 1000, "insuree": 5000, "family_policy": 1000}
