@@ -15,6 +15,9 @@ from kinroll.session import ensure_checkpoint_root, new_work_dir
 # processor's cache and a task's memory independent of the batch size.
 STEP_BYTES = 1 << 20
 
+# Most bytes that Spark hands to a Python worker, or takes from it, at once.  By default it is up to
+# 10,000 rows or 64 MB, which both sides hold several times over.
+BATCH_BYTES = 4 << 20
 # Longest text, in characters, that goes into a sample from which a model learns.
 LEARN_LENGTH = 50_000
 # Size of a Parquet row group, which a writing task holds in memory.
@@ -65,6 +68,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to exchange batches of ``BATCH_BYTES`` with Python."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def map_batches(df: DataFrame, schema: str,
                 function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """Apply ``function`` to Arrow batches of ``df``, each cut into steps of about
@@ -75,8 +84,11 @@ def map_batches(df: DataFrame, schema: str,
         for batch in batches:
             for part in steps(batch):
                 yield as_batch(function(part), form)
+        # A worker waits for further tasks, and would keep what Arrow has set aside.
+        del batches
+        pa.default_memory_pool().release_unused()
 
-    return df.mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

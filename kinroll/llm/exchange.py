@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import arrow_schema, as_batch
+from kinroll.llm.common import arrow_schema, as_batch, in_small_batches
 
 GROUP_BYTES = 2 << 20
 QUESTION = "span int, part int, keys binary, firsts binary, more binary"
@@ -86,6 +86,7 @@ class Corpus:
                 for row in got.sort_by([("step", "ascending"), ("span", "ascending")]).to_pylist():
                     answers.setdefault(row["step"], []).append(row["answer"])
             encoded = [t.encode("utf-8", "replace") for t in docs["text"].to_pylist()]
+            pa.default_memory_pool().release_unused()
             return function(part, Group(docs["doc_id"].to_numpy(), encoded, answers, spans, docs))
 
         if answers is None:
@@ -100,7 +101,7 @@ def deal(docs: DataFrame) -> Corpus:
 
     Rows without a ``doc_id`` are left out; a NULL text counts as empty.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = in_small_batches(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
     known = docs.where(F.col("doc_id").isNotNull()).withColumns(
         {"doc_id": F.col("doc_id").cast("long"), "text": F.coalesce("text", F.lit(""))})

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import drawn, learnable, map_batches, read_table, texts
+from kinroll.llm.common import drawn, in_small_batches, learnable, map_batches, read_table, texts
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -287,7 +287,7 @@ def redact(docs: DataFrame, model: SkipChain) -> DataFrame:
         _, every = find_personal_data(known, model)
         return pd.Series([_masked(t, s) for t, s in zip(known, every)], dtype=object).where(column.notna().to_numpy(), None)
 
-    return docs.withColumn("text", clean("text"))
+    return in_small_batches(docs).withColumn("text", clean("text"))
 
 
 def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import bounded_sample, held_out, learnable, map_batches, read_table, steps, texts
+from kinroll.llm.common import bounded_sample, held_out, in_small_batches, learnable, map_batches, read_table, steps, texts
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -127,7 +127,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJE
         for part in (part for batch in batches for part in steps(batch)):
             yield part.filter(pa.array([model.score(t or "") < threshold for t in part["text"].to_pylist()], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
 
 
 def toxic_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
