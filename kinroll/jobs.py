@@ -33,7 +33,8 @@ def _reg(spark: SparkSession, path: str):
 # --- locations and versions -------------------------------------------------
 
 def location_paths(spark: SparkSession, path: str) -> DataFrame:
-    return locations.location_paths(_reg(spark, path).area).drop(
+    reg = _reg(spark, path)
+    return locations.location_paths(reg.area, reg.small("area")).drop(
         "ward_uuid", "district_uuid", "region_uuid")
 
 

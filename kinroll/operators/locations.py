@@ -27,9 +27,11 @@ def _level(area: DataFrame, level: str) -> DataFrame:
     )
 
 
-def location_paths(area: DataFrame) -> DataFrame:
+def location_paths(area: DataFrame, small: bool = False) -> DataFrame:
     """One row per live village with its ward, district and region.
 
+    ``small`` says that the caller has checked the size of ``area``, so its levels may be broadcast.
+
     A missing parent leaves that level NULL; ``all_current`` is true only when
     all four rows exist and are current.
     """
@@ -38,11 +40,12 @@ def location_paths(area: DataFrame) -> DataFrame:
         F.col("code").alias("village_code"), F.col("name").alias("village_name"),
         F.col("parent_id").alias("village_parent_id"),
         F.col("validity_to").isNull().alias("village_current"))
-    ward, district, region = _level(area, "ward"), _level(area, "district"), _level(area, "region")
+    ward, district, region = (F.broadcast(_level(area, n)) if small else _level(area, n)
+                              for n in ("ward", "district", "region"))
     paths = (villages
-             .join(F.broadcast(ward), F.col("village_parent_id") == F.col("ward_id"), "left")
-             .join(F.broadcast(district), F.col("ward_parent_id") == F.col("district_id"), "left")
-             .join(F.broadcast(region), F.col("district_parent_id") == F.col("region_id"), "left"))
+             .join(ward, F.col("village_parent_id") == F.col("ward_id"), "left")
+             .join(district, F.col("ward_parent_id") == F.col("district_id"), "left")
+             .join(region, F.col("district_parent_id") == F.col("region_id"), "left"))
     all_current = F.coalesce(
         F.col("village_current") & F.col("ward_current")
         & F.col("district_current") & F.col("region_current"), F.lit(False))
@@ -57,7 +60,7 @@ def location_paths(area: DataFrame) -> DataFrame:
 def village_paths(area: DataFrame, broadcast: bool = False) -> DataFrame:
     """``location_paths`` keyed by ``village_id``, hinted for broadcast when the
     caller has checked that the hierarchy is small."""
-    paths = location_paths(area)
+    paths = location_paths(area, broadcast)
     return F.broadcast(paths) if broadcast else paths
 
 
@@ -103,12 +106,6 @@ def location_subtree(area: DataFrame, location_id: int | None, broadcast: bool =
     return found.dropDuplicates(["id"])
 
 
-def village_of(own_village: Column, family_village: Column) -> Column:
-    """A person's village: their own unless NULL or the legacy 0, else the household's."""
-    own = F.when(own_village != 0, own_village)
-    return F.coalesce(own, family_village)
-
-
 def clean_village(village: Column) -> Column:
     """Village id with the legacy value 0 read as none."""
     return F.when(village != 0, village)

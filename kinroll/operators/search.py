@@ -97,9 +97,13 @@ def search_persons(reg: Registry, where: Column | None = None, uuid: str | None
         linked = changed_by(reg).filter(F.col("client_change_id") == F.lit(change_id))
         people = people.join(linked.select(F.col("person_id").alias("_linked")),
                              F.col("id") == F.col("_linked"), "left_semi")
-    if location_id is not None and not ignore_location:
-        people = scope.persons_in_location(reg, location_id, level, persons=people).select(*people.columns)
-    people = scope.scope_persons(reg, districts, persons=people)
+    by_location = location_id is not None and not ignore_location
+    if by_location or districts:
+        # Both tests need each person's place, which takes a join with the households.
+        people = scope.with_places(people, reg)
+    if by_location:
+        people = scope.persons_in_location(reg, location_id, level, persons=people)
+    people = scope.scope_persons(reg, districts, persons=people).select(*reg.insuree.columns)
     people = filters.hide_placeholder_persons(people, config.placeholder_numbers)
     return apply_extra_filters(people, hooks, hook_argument, districts)
 
@@ -244,7 +248,7 @@ def page_results(df: DataFrame, keys: Sequence[tuple[str, bool]], first: int,
     """
     keys_cols = sort_keys(keys)
     total = df.select(F.count(F.lit(1))).scalar()
-    page = df.orderBy(*keys_cols).offset(offset).limit(first)
+    page = order_results(df, keys).offset(offset).limit(first)
     numbered = page.withColumn("position",
                                (F.row_number().over(Window.orderBy(*keys_cols)) + F.lit(offset))
                                .cast("bigint"))

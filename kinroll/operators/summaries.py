@@ -71,11 +71,15 @@ def unenrolled_submissions(reg: Registry) -> DataFrame:
 
 
 def mark_originals(df: DataFrame) -> DataFrame:
-    """Per number (NULL is one group), the lowest officer id is the original."""
-    lowest = df.groupBy(F.col("chf_id").alias("_num")).agg(F.min("officer_id").alias("_lowest"))
-    return (df.join(lowest, F.col("chf_id").eqNullSafe(F.col("_num")))
-            .withColumn("is_original", (F.col("officer_id") == F.col("_lowest")).cast("int"))
-            .drop("_num", "_lowest"))
+    """Per number (NULL is one group), the lowest officer id is the original.
+
+    Rows without a number, which may be many, need only one minimum and no join.
+    """
+    numbered, nameless = df.filter(F.col("chf_id").isNotNull()), df.filter(F.col("chf_id").isNull())
+    lowest = numbered.groupBy(F.col("chf_id").alias("_num")).agg(F.min("officer_id").alias("_lowest"))
+    marked = numbered.join(lowest, F.col("chf_id") == F.col("_num")).drop("_num").unionByName(
+        nameless.withColumn("_lowest", nameless.select(F.min("officer_id")).scalar()))
+    return marked.withColumn("is_original", (F.col("officer_id") == F.col("_lowest")).cast("int")).drop("_lowest")
 
 
 def duplicate_submissions(reg: Registry) -> DataFrame:

@@ -127,13 +127,17 @@ def enrolled_families(reg: Registry, date_from: dt.date, date_to: dt.date, locat
                   .join(paths, F.col("location_id") == F.col("village_id"))
                   .select(F.col("id").alias("_fam"), "head_person_id", "region_name", "district_name",
                           "ward_name", "village_name"))
+    # Compared as it is stored, the date reaches the scan.
     people = current(reg.insuree).filter(
-        F.to_date("validity_from").between(F.lit(date_from), F.lit(date_to)))
+        (F.col("validity_from") >= F.lit(date_from)) & (F.col("validity_from") < F.lit(date_to + dt.timedelta(days=1))))
     people = people.join(households, F.col("family_id") == F.col("_fam"))
     heads = reg.insuree.filter(F.col("legacy_id").isNull()).select(
         F.col("id").alias("_head"), F.col("head").alias("is_head"))
     people = lookup(people, "head_person_id", heads, "_head")
 
+    # Only the village's policies are ranked.
+    reg = reg.with_tables(family_policy=reg.family_policy.join(
+        households.select("_fam"), F.col("family_id") == F.col("_fam"), "left_semi"))
     has_policy = (reg.family_policy.select(F.col("family_id").alias("_hp_fam")).distinct()
                   .withColumn("_has_policy", F.lit(True)))
     latest = latest_policies(reg).select(F.col("policy_id"), F.col("family_id").alias("_pfam"),
