@@ -15,13 +15,13 @@ from kinroll.session import ensure_checkpoint_root, new_work_dir
 # processor's cache and a task's memory independent of the batch size.
 STEP_BYTES = 1 << 20
 
-# Most bytes that Spark hands to a Python worker, or takes from it, at once.  By default it is up to
-# 10,000 rows or 64 MB, which both sides hold several times over.
-BATCH_BYTES = 4 << 20
+# What a task holds of a table at once.  Spark's defaults suit short rows: 10,000 rows or 64 MB between
+# it and Python, 4,096 rows when it reads Parquet and 128 MB when it writes it.
+LONG_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+                      "spark.sql.parquet.columnarReaderBatchSize": "512",
+                      "parquet.block.size": str(16 << 20)}
 # Longest text, in characters, that goes into a sample from which a model learns.
 LEARN_LENGTH = 50_000
-# Size of a Parquet row group, which a writing task holds in memory.
-ROW_GROUP_BYTES = 16 << 20
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
                "string": pa.string(), "binary": pa.binary(),
@@ -64,13 +64,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
             ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="kinroll-"))
     path = new_work_dir(spark, name)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    in_small_batches(df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """``df``, after telling its session to exchange batches of ``BATCH_BYTES`` with Python."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    """``df``, after setting its session to ``LONG_TEXT_SETTINGS``."""
+    for name, value in LONG_TEXT_SETTINGS.items():
+        df.sparkSession.conf.set(name, value)
     return df
 
 
