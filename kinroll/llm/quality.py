@@ -116,7 +116,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     empty result.
     """
     signals = with_signals(staged(quality_measures(docs), "quality"))
-    limits = fences(signals)
+    # Written out, the few limits have a known size and go to the documents, whose largest group may be very large.
+    limits = staged(fences(signals), "fences")
     judged = signals.join(limits, (F.col("lang") == F.col("fence_lang"))
                           & (F.col("source") == F.col("fence_source")), "left")
     beyond = F.lit(False)
