@@ -6,13 +6,15 @@ DataFrame.  The operators behind them take any parameters.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinroll.config import NumberRules, RegistryConfig
 from kinroll.operators import (
-    audits, duplicates, enrich, filters, hooks, locations, products, scope, search, summaries, versions)
+    audits, duplicates, eligibility, enrich, filters, history, hooks, locations, membership, products, scope, search,
+    summaries, versions)
 from kinroll.operators.versions import current
 from kinroll.plans import reports
 from kinroll.session import cut_lineage
@@ -368,6 +370,21 @@ def duplicate_people(spark: SparkSession, path: str) -> DataFrame:
     return duplicates.duplicate_people(_reg(spark, path))
 
 
+def eligibility_check(spark: SparkSession, path: str) -> DataFrame:
+    """Each submitted photo stands for a visit on its day."""
+    reg = _reg(spark, path)
+    return eligibility.eligibility_check(reg, reg.submitted_photo.withColumnRenamed("photo_date", "visit_date"))
+
+
+def membership_trend(spark: SparkSession, path: str) -> DataFrame:
+    return membership.membership_trend(_reg(spark, path), dt.date(2016, 1, 1), dt.date(2024, 12, 31))
+
+
+def research_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Every run draws its own secret, so no two extracts can be linked."""
+    return membership.research_extract(_reg(spark, path), dt.date(2024, 12, 31), secrets.token_bytes(32))
+
+
 def families_by_village(spark: SparkSession, path: str) -> DataFrame:
     village = (filters.text_predicate("name", "icontains", "ka")
                & filters.text_predicate("code", "istartswith", "V00"))
@@ -495,6 +512,30 @@ def upsert_photos(spark: SparkSession, path: str) -> DataFrame:
     return _written(spark, "upsert_photos", upserts.upsert_photos(_reg(spark, path), AS_OF))
 
 
+def match_submitted_photos(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes import submitted
+    return _written(spark, "match_submitted_photos", submitted.match_submitted_photos(_reg(spark, path), AS_OF))
+
+
+def merge_duplicate_people(spark: SparkSession, path: str) -> DataFrame:
+    from kinroll.operators.changes.merge import merge_people
+    reg = _reg(spark, path)
+    return _written(spark, "merge_duplicate_people", merge_people(reg, duplicates.duplicate_people(reg), AS_OF))
+
+
+def repair_history(spark: SparkSession, path: str) -> DataFrame:
+    """The versioned tables, written anew so that no two versions of an entity overlap."""
+    from kinroll.session import new_work_dir
+    root = new_work_dir(spark, "repair_history")
+    tables = history.versioned_tables(_reg(spark, path))
+    history.repaired_periods(tables).write.partitionBy("table_name").parquet(f"{root}/periods")
+    periods = spark.read.schema(history.PERIODS).parquet(f"{root}/periods").select("table_name", "entity_id", "version_id",
+                                                                                 "valid_from", "valid_to")
+    for name, table in tables.items():
+        history.with_periods(table, periods.filter(F.col("table_name") == name)).write.parquet(f"{root}/{name}")
+    return periods
+
+
 def link_changes(spark: SparkSession, path: str) -> DataFrame:
     from kinroll.operators.changes.common import ChangeResult
     from kinroll.session import new_work_dir

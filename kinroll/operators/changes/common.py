@@ -28,6 +28,7 @@ KEY_COLUMNS = {
     "household": {"id": "household", "legacy_id": "household", "head_person_id": "insuree"},
     "insuree_photo": {"id": "insuree_photo", "legacy_id": "insuree_photo", "person_id": "insuree"},
     "coverage": {"id": "coverage"},
+    "policy_renewal": {"person_id": "insuree"},
 }
 
 

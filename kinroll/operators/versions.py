@@ -40,6 +40,11 @@ def valid_rows(df: DataFrame, at: dt.datetime | None = None,
                      & (F.col("validity_to").isNull() | (F.col("validity_to") > at_col)))
 
 
+def valid_on(day: Column) -> Column:
+    """Rows valid at the end of ``day``: begun on it or before, and not closed by then."""
+    return (F.to_date("validity_from") <= day) & (F.col("validity_to").isNull() | (F.to_date("validity_to") > day))
+
+
 def rows_valid_at(insuree: DataFrame, at: dt.datetime) -> DataFrame:
     """Point-in-time view of people, with the entity key of each row."""
     return (valid_rows(insuree, at=at)
