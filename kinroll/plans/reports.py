@@ -52,18 +52,14 @@ def missing_photos(reg: Registry, as_of: dt.date, officer_id: int = 0,
                                           "gender", "head")
     people = members.join(households, F.col("family_id") == F.col("_fam"))
 
-    # Policy rows reduced to distinct (household, officer) pairs of current
-    # policies, plus which households have any policy row at all: a household
-    # with no policy row passes with no officer, one with only closed rows fails.
-    policies = reg.family_policy.select("family_id", "officer_id", "validity_to")
-    has_policy = (policies.select(F.col("family_id").alias("_hp_fam")).distinct()
-                  .withColumn("_has_policy", F.lit(True)))
-    current_pairs = (policies.filter(F.col("validity_to").isNull())
-                     .select(F.col("family_id").alias("_pfam"), F.col("officer_id").alias("_officer"))
-                     .distinct().withColumn("_current_policy", F.lit(True)))
-    people = (people.join(current_pairs, F.col("family_id") == F.col("_pfam"), "left")
-              .join(has_policy, F.col("family_id") == F.col("_hp_fam"), "left")
-              .filter(F.col("_current_policy") | F.col("_has_policy").isNull()))
+    # One row per household with the officers of its current policies: a household
+    # without any policy passes with no officer, one with only closed policies fails.
+    sold = F.when(F.col("validity_to").isNull(), F.struct(F.col("officer_id").alias("_officer")))
+    policies = (reg.family_policy.filter(F.col("family_id").isNotNull())
+                .groupBy(F.col("family_id").alias("_pfam")).agg(F.collect_set(sold).alias("_sold")))
+    people = (people.join(policies, F.col("family_id") == F.col("_pfam"), "left")
+              .filter(F.col("_pfam").isNull() | (F.size("_sold") > 0))
+              .select("*", F.inline_outer("_sold")).drop("_sold"))
     if officer_id != 0:
         people = people.filter(F.col("_officer") == F.lit(officer_id))
 
