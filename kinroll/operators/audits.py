@@ -164,17 +164,19 @@ def audit_status_rules(reg: Registry, config: RegistryConfig = DEFAULT_CONFIG) -
 
 
 def registry_quality_summary(reg: Registry, config: RegistryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Failing current people per (check, code), over all audits at once."""
-    number = (audit_numbers(reg, config).filter(F.col("error_code") != 0)
-              .select(F.lit("number").alias("check_name"), F.col("error_code").cast("string").alias("code")))
-    required = (audit_required_fields(reg, config).filter(F.col("missing_field").isNotNull())
-                .select(F.lit("required").alias("check_name"), F.col("missing_field").alias("code")))
-    status = (audit_status_rules(reg, config).filter(F.col("rule_failed").isNotNull())
-              .select(F.lit("status").alias("check_name"), F.col("rule_failed").alias("code")))
-    national = (audit_national_ids(reg).filter(F.col("error_code") != 0)
-                .select(F.lit("national_id").alias("check_name"),
-                        F.col("error_code").cast("string").alias("code")))
-    return (number.unionByName(required).unionByName(status).unionByName(national)
+    """Failing current people per (check, code), over all audits at once.
+
+    People are scanned once: each row yields the checks that it fails.
+    """
+    people = with_taken_flag(current(reg.insuree)).withColumn("missing_field", missing_field(config))
+    people = status_rule_failed(people, dimension(reg, "status_reason", current(reg.status_reason)), config)
+    number = number_error(F.col("chf_id"), F.col("taken"), config.numbers)
+    national = F.when(F.col("national_id").isNotNull(), checks.national_id_error(F.col("national_id"), "resident"))
+    codes = {"number": F.nullif(number, F.lit(0)).cast("string"), "required": F.col("missing_field"),
+             "status": F.col("rule_failed"), "national_id": F.nullif(national, F.lit(0)).cast("string")}
+    failed = [F.when(code.isNotNull(), F.struct(F.lit(name).alias("check_name"), code.alias("code")))
+              for name, code in codes.items()]
+    return (people.select(F.inline(F.array_compact(F.array(*failed))))
             .groupBy("check_name", "code").agg(F.count(F.lit(1)).alias("people")))
 
 

@@ -49,9 +49,13 @@ def test_number_rule_replaces_length_and_check_digit(spark, small_dir):
 def test_quality_summary_adds_up_the_single_checks(spark, small_dir):
     reg = load_registry(spark, small_dir)
     summary = {(r.check_name, r.code): r.people for r in registry_quality_summary(reg, jobs.NUMBER_CONFIG).collect()}
-    missing = jobs.required_fields_audit(spark, small_dir).filter(F.col("missing_field").isNotNull()).groupBy("missing_field").count()
-    assert {code: n for (check, code), n in summary.items() if check == "required"} == dict(map(tuple, missing.collect()))
-    assert {check for check, _ in summary} >= {"number", "required", "status"}
+    single = {"number": (jobs.number_validity_audit, "error_code"), "required": (jobs.required_fields_audit, "missing_field"),
+              "status": (jobs.status_rules_audit, "rule_failed"), "national_id": (jobs.national_id_check, "error_code")}
+    want = {}
+    for check, (job, column) in single.items():
+        codes = job(spark, small_dir).select(F.col(column).cast("string").alias("code")).filter("code <> '0'")
+        want |= {(check, r.code): r["count"] for r in codes.groupBy("code").count().collect()}
+    assert summary == want and {check for check, _ in want} == set(single)
 
 
 def test_feed_counts_each_request_once(spark, small_dir):
