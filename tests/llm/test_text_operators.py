@@ -176,6 +176,24 @@ def test_top_k_matches_full_search(spark):
     assert {tuple(r) for r in topk.top_k(vectors, vectors.where("vec_id % 50 = 0")).collect()} == expected
 
 
+def test_top_k_sends_no_queries_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_VECTORS", 8)
+    monkeypatch.setattr(topk, "SCORES", 100)
+    rng = np.random.default_rng(2)
+    held = {i: rng.integers(-9, 9, size=3 + i % 7 // 6) for i in range(400)}
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in held.items()], "vec_id long, terms array<long>")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        found = topk.top_k(vectors, vectors.where("vec_id % 10 = 0"))
+        rows = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert rows == {(q, n + 1, v, -s) for q in held if q % 10 == 0 for n, (s, v) in enumerate(sorted(
+        (-int(held[q] @ x), v) for v, x in held.items() if v != q and len(x) == len(held[q]))[:5])}
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline_drops_only_duplicates_and_emptied_texts(spark):
     # Invented texts; some have no id or share one.
     rng = random.Random(4)
