@@ -7,10 +7,12 @@ All stages but the last return documents with the columns they came with.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinroll.llm.common import held_out, read_table, staged
+from kinroll.llm.common import held_out, read_table, settled, staged
 from kinroll.llm.neardup import near_duplicate_classes
 from kinroll.llm.packing import pack_documents, tokenizer_definition
 from kinroll.llm.personal import learn_skip_chain, redact
@@ -71,8 +73,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without an id of their own come after those that have one.
     """
     keyed = _keyed(docs)
-    classes = near_duplicate_classes(keyed.select("doc_id", "text"))
-    kept = staged(classes.where("doc_id = class_id").select("doc_id").distinct(), "kept_ids")
+    kept = settled(lambda: near_duplicate_classes(keyed.select("doc_id", "text")).where("doc_id = class_id").select(
+        "doc_id").distinct(), "kept_ids")
     left = keyed.join(kept, "doc_id", "left_semi")
     # Only rows that repeat both id and text still share a key.
     once = left.where("again").dropDuplicates(["doc_id"])
@@ -117,5 +119,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn over the table ``documents`` of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = settled(partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from kinroll.llm import (anchors, language, neardup, packing, personal, pieces, quality, suffixes, topk, toxicity)
 from kinroll.llm.common import drawn
+from kinroll.llm.exchange import deal, unpacked
+from kinroll.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, part string, size int"
 
@@ -68,6 +71,14 @@ def test_repeated_strings_match_plain_version(docs, monkeypatch):
     assert suffixes.without_repeated_strings(docs).columns == docs.columns
 
 
+def test_texts_are_compressed_before_they_are_shuffled(spark):
+    rng = random.Random(9)
+    texts = {i: sentence(rng, 400) for i in range(20)} | {20: ""}
+    dealt = {r["doc_id"]: bytes(r["text"]) for r in deal(spark.createDataFrame([*texts.items()], "doc_id long, text string")).dealt.collect()}
+    assert {i: unpacked(t).decode() for i, t in dealt.items()} == texts
+    assert sum(map(len, dealt.values())) < sum(len(t.encode()) for t in texts.values()) / 2
+
+
 def test_near_duplicates_group_copies_and_leave_others(docs):
     classes = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicate_classes(docs).collect()}
     assert classes == {d: {10: 1, 17: 2}.get(d, d) for d, _ in known(docs)}
@@ -206,6 +217,14 @@ def test_pipeline_drops_only_duplicates_and_emptied_texts(spark):
     assert {tuple(r) for r in cut} == {(1, two), (2, one), (None, three), (3, ""), (4, " ")}
 
 
+def test_pipeline_leaves_no_intermediate_tables_behind(spark, docs):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "kinroll"
+    before = set(folder.glob("*"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before} == {"repeated_ids", "kept_ids"}
+    assert kept.count() == docs.count() - 2
+
+
 def test_pipeline_stages_leave_other_columns_alone(spark, tmp_path):
     # Invented texts, in a table whose columns are named like those that the stages add.
     names = ("key", "blank", "given_id", "shared_id", "__part", "given", "again", "repeated", "a.b")
